@@ -308,3 +308,144 @@ def scd2_append_delta_job(spark, tables_dir):
     raw = _quotes(spark, tables_dir)
     b = quotes.batch_of_latest(raw.filter(F.col("fetched_at") >= _ts(SPLIT_TS)))
     return scd2.append_delta(_history(spark, tables_dir), b, BATCH_TS)
+
+
+# --- listing-page feed ----------------------------------------------------------------------------
+
+def _pages(spark, tables_dir):
+    return read_table(spark, tables_dir, "feed_pages")
+
+
+def feed_parse_job(spark, tables_dir):
+    from pricevault.sources.feed import parse_pages
+
+    return parse_pages(_pages(spark, tables_dir))
+
+
+def feed_page_errors_job(spark, tables_dir):
+    from pricevault.sources.feed import page_errors
+
+    return page_errors(_pages(spark, tables_dir))
+
+
+def feed_page_health_job(spark, tables_dir):
+    from pricevault.sources.feed import page_health
+
+    return page_health(_pages(spark, tables_dir))
+
+
+def feed_field_census_job(spark, tables_dir):
+    from pricevault.sources.feed import field_census
+
+    return field_census(_pages(spark, tables_dir))
+
+
+def feed_vs_quotes_gap_job(spark, tables_dir):
+    from pricevault.sources.feed import parse_pages
+
+    usd = _pages(spark, tables_dir).filter(F.col("vs_currency") == "usd")
+    return market.feed_vs_quotes_gap(parse_pages(usd), _quotes(spark, tables_dir))
+
+
+def feed_to_archive_job(spark, tables_dir):
+    """Parse every listing page and archive its asset rows by snapshot date; read the archive back.
+
+    Pages that fail (bad status or body) add nothing; they are listed by ``feed_page_errors``.
+    """
+    from pyspark.sql import types as T
+
+    from pricevault.functions.calendar import utc_date
+    from pricevault.sources.archive import read_archive, write_archive
+    from pricevault.sources.feed import parse_pages
+
+    rows = parse_pages(_pages(spark, tables_dir), keep=("page_id", "fetched_at", "vs_currency"))
+    rows = rows.withColumn("snapshot_date", utc_date("fetched_at"))
+    path = work_dir(spark, "feed-archive")
+    write_archive(rows, path, extra=("page_id", "vs_currency"))
+    back = read_archive(
+        spark, path, [T.StructField("page_id", T.LongType()), T.StructField("vs_currency", T.StringType())]
+    )
+    return back.select(
+        "page_id", "snapshot_date", "vs_currency", "id", "symbol", "name", "current_price", "market_cap",
+        "market_cap_rank", "total_volume", "roi", "last_updated",
+    )
+
+
+# --- CSV archive ----------------------------------------------------------------------------------
+
+def archive_write_job(spark, tables_dir):
+    """Archive every quote row by UTC fetch date, rewrite the first date once more, read it back."""
+    from pyspark.sql import types as T
+
+    from pricevault.functions.calendar import utc_date
+    from pricevault.sources.archive import read_archive, write_archive
+
+    raw = _quotes(spark, tables_dir).withColumn("snapshot_date", utc_date("fetched_at"))
+    path = work_dir(spark, "archive")
+    write_archive(raw, path, extra=("snapshot_id",))
+    first_day = raw.select(F.min("snapshot_date")).scalar()
+    write_archive(raw.filter(F.col("snapshot_date") == first_day), path, extra=("snapshot_id",))
+    back = read_archive(spark, path, [T.StructField("snapshot_id", T.LongType())])
+    return back.select(
+        "snapshot_id", "snapshot_date", "id", "symbol", "name", "image", "current_price", "market_cap",
+        "market_cap_rank", "total_volume", "high_24h", "low_24h", "max_supply", "roi", "last_updated",
+    )
+
+
+def archive_scan_job(spark, tables_dir):
+    """Typed raw rows of the archive lines; rejected lines go to a quarantine table."""
+    from pricevault.sources.archive import parse_archive_lines
+
+    rows, rejects = parse_archive_lines(read_table(spark, tables_dir, "archive_lines"))
+    rejects.write.parquet(work_dir(spark, "archive-rejects"))
+    return rows.select(
+        "archive_file", "line_no", "snapshot_date", "id", "symbol", "name", "current_price", "market_cap",
+        "market_cap_rank", "market_cap_change_24h", "total_volume", "high_24h", "low_24h", "max_supply", "roi",
+        "last_updated",
+    )
+
+
+def archive_backfill_job(spark, tables_dir):
+    from pricevault.plans.backfill import archive_backfill
+
+    history, rejects = archive_backfill(read_table(spark, tables_dir, "archive_lines"))
+    rejects.write.parquet(work_dir(spark, "archive-rejects"))
+    return history
+
+
+def roi_roundtrip_job(spark, tables_dir):
+    from pricevault.functions.text import roi_from_text, roi_to_text
+
+    q = _quotes(spark, tables_dir).select("snapshot_id", "id", roi_to_text("roi").alias("roi_text"))
+    return q.withColumn("roi_back", roi_from_text("roi_text"))
+
+
+# --- history tables -------------------------------------------------------------------------------
+
+def history_or_empty_job(spark, tables_dir):
+    import os
+
+    from pricevault.sources.tables import history_or_empty
+
+    return history_or_empty(spark, os.path.join(tables_dir, "price_history.parquet"))
+
+
+def history_layout_job(spark, tables_dir):
+    """Write the stored history with current rows apart and read it back."""
+    from pricevault.sources.tables import read_history, write_history
+
+    path = work_dir(spark, "history-layout")
+    write_history(_history(spark, tables_dir), path)
+    return read_history(spark, path)
+
+
+# Reference SQL (DuckDB) for jobs that return a table as stored, or a parse of one.
+HISTORY_AS_STORED_SQL = "SELECT * FROM price_history"
+
+ARCHIVE_WRITE_SQL = """
+SELECT snapshot_id, CAST(timezone('UTC', fetched_at) AS DATE) AS snapshot_date, id, symbol, name, image,
+       current_price, market_cap, market_cap_rank, total_volume, high_24h, low_24h, max_supply, roi, last_updated
+FROM market_quotes
+"""
+
+ROI_BACK_SQL = "SELECT snapshot_id, id, roi FROM market_quotes"

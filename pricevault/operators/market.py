@@ -328,3 +328,48 @@ SELECT id AS crypto_id, max(n) AS quotes,
        min(current_price) FILTER (WHERE rn >= 0.95 * n) AS p95
 FROM r GROUP BY id
 """
+
+
+def feed_vs_quotes_gap(page_rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per id on both sides: the latest valid page quote vs the latest valid stored quote, and the gap.
+
+    ``page_rows`` are parsed rows of the pages to compare (e.g. the usd pages).
+    """
+    page = (
+        page_rows.filter(is_valid_price("current_price"))
+        .groupBy("id")
+        .agg(F.max_by(F.struct("current_price", "fetched_at"), F.struct("fetched_at", "page_id")).alias("p"))
+    )
+    quote = (
+        valid_raw(raw)
+        .groupBy("id")
+        .agg(F.max_by(F.struct("current_price", "fetched_at"), _order()).alias("q"))
+    )
+    return page.join(quote, "id").select(
+        F.col("id").alias("crypto_id"),
+        F.col("p.current_price").alias("page_price"),
+        F.col("q.current_price").alias("quote_price"),
+        F.col("p.fetched_at").alias("page_fetched_at"),
+        F.col("q.fetched_at").alias("quote_fetched_at"),
+        (F.lit(100.0) * (F.col("p.current_price") - F.col("q.current_price")) / F.col("q.current_price")).alias("gap_pct"),
+    )
+
+FEED_VS_QUOTES_GAP_SQL = """
+WITH pg AS (SELECT page_id, fetched_at, unnest(from_json(body, '[{"id": "VARCHAR", "current_price": "DOUBLE"}]')) AS o
+            FROM feed_pages
+            WHERE vs_currency = 'usd' AND http_status = 200
+              AND CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                       THEN coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                                                  lambda x: json_type(x) = 'OBJECT')), true)
+                       ELSE false END),
+p AS (SELECT o.id AS id, arg_max(o.current_price, (fetched_at, page_id)) AS page_price,
+             max(fetched_at) AS page_fetched_at
+      FROM pg WHERE o.current_price > 0 AND o.current_price < 'inf'::DOUBLE AND NOT isnan(o.current_price)
+      GROUP BY o.id),
+q AS (SELECT id, arg_max(current_price, (fetched_at, snapshot_id)) AS quote_price, max(fetched_at) AS quote_fetched_at
+      FROM market_quotes WHERE current_price > 0 AND current_price < 'inf'::DOUBLE AND NOT isnan(current_price)
+      GROUP BY id)
+SELECT id AS crypto_id, page_price, quote_price, page_fetched_at, quote_fetched_at,
+       100.0 * (page_price - quote_price) / quote_price AS gap_pct
+FROM p JOIN q USING (id)
+"""
