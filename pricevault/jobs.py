@@ -449,3 +449,43 @@ FROM market_quotes
 """
 
 ROI_BACK_SQL = "SELECT snapshot_id, id, roi FROM market_quotes"
+
+
+# --- daily load -----------------------------------------------------------------------------------
+
+def _standard_daily_load(spark, tables_dir):
+    """Seed a store with the history of quotes before the split, then load the batch of quotes from it."""
+    from pricevault.plans.daily_load import run_daily_load, seed_store
+
+    raw = _quotes(spark, tables_dir)
+    before = raw.filter(F.col("fetched_at") < _ts(SPLIT_TS))
+    after = raw.filter(F.col("fetched_at") >= _ts(SPLIT_TS))
+    root = work_dir(spark, "history-store")
+    history = scd2.backfill(before)
+    newest = history.select(F.max("effective_date")).first()[0]
+    seed_store(history, f"{root}/store", newest or SPLIT_TS)
+    result = run_daily_load(
+        spark,
+        after,
+        f"{root}/store",
+        BATCH_TS,
+        archive_root=f"{root}/archive",
+        quarantine_root=f"{root}/quarantine",
+    )
+    return root, result
+
+
+def daily_load_run_job(spark, tables_dir):
+    """One daily load end to end; returns the whole history after the run."""
+    from pricevault.sources.history_store import read_store
+
+    root, _ = _standard_daily_load(spark, tables_dir)
+    return read_store(spark, f"{root}/store")
+
+
+def run_counts_job(spark, tables_dir):
+    """Per-stage row counts of the standard daily load, as observed by the run."""
+    _, result = _standard_daily_load(spark, tables_dir)
+    c = result.counts
+    names = ["raw_rows", "valid_rows", "batch_rows", "changed_keys", "new_keys", "history_rows"]
+    return spark.createDataFrame([tuple(int(c[n]) for n in names)], ", ".join(f"{n} bigint" for n in names))

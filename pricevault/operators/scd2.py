@@ -97,25 +97,24 @@ def carry_forward(history: DataFrame, keys_df: DataFrame) -> DataFrame:
     return cur.join(keys_df, list(keys_df.columns), "left_anti").select(*HISTORY_COLUMNS)
 
 
-def merge(
-    history: DataFrame,
+def merge_current(
+    current: DataFrame,
     batch: DataFrame,
     batch_ts: dt.datetime,
     keys: Sequence[str] = KEY_COLUMNS,
     tracked: Sequence[str] = TRACKED_COLUMNS,
 ) -> DataFrame:
-    """Type 2 merge of one batch (one row per key) into a valid history; returns the whole new state.
+    """The rows a batch produces from the current versions: every key's current row after the batch,
+    plus the versions the batch closes. Closed history is not needed and not touched.
 
     Per key: only in the batch -> an open version at ``batch_ts``; in both and changed -> the current
     version closed at ``batch_ts`` plus a new open version; in both and unchanged -> the stored row as
-    is; only stored -> kept open. Closed rows never change. One shuffle: current rows and the batch
-    meet in a full outer join, and each key emits one or two rows through ``inline``.
+    is; only stored -> kept open. One shuffle: current rows and the batch meet in a full outer join, and
+    each key emits one or two rows through ``inline``.
     """
     keys = list(keys)
-    cur = history.filter(F.col("is_current"))
-    closed = history.filter(~F.col("is_current"))
     b = open_versions(batch, batch_ts)
-    j = cur.alias("h").join(b.alias("b"), keys, "full")
+    j = current.alias("h").join(b.alias("b"), keys, "full")
     non_keys = [c for c in HISTORY_COLUMNS if c not in keys]
 
     def row(side: str, **overrides: Column) -> Column:
@@ -135,8 +134,23 @@ def merge(
         .when(_differs("h", "b", tracked), F.array(closed_now, opened))
         .otherwise(F.array(stored))
     )
-    merged = j.select(F.inline(rows))
-    return merged.unionByName(closed.select(*HISTORY_COLUMNS))
+    return j.select(F.inline(rows))
+
+
+def merge(
+    history: DataFrame,
+    batch: DataFrame,
+    batch_ts: dt.datetime,
+    keys: Sequence[str] = KEY_COLUMNS,
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+) -> DataFrame:
+    """Type 2 merge of one batch (one row per key) into a valid history; returns the whole new state.
+
+    Closed rows pass through unchanged; current rows go through :func:`merge_current`.
+    """
+    cur = history.filter(F.col("is_current"))
+    closed = history.filter(~F.col("is_current"))
+    return merge_current(cur, batch, batch_ts, keys, tracked).unionByName(closed.select(*HISTORY_COLUMNS))
 
 
 def versions_from_quotes(
@@ -319,3 +333,13 @@ P AS (SELECT h.* FROM O b JOIN price_history h USING (crypto_id)
 SELECT * FROM price_history WHERE is_current AND crypto_id NOT IN (SELECT crypto_id FROM P)
 UNION ALL SELECT {_HIST_COLS}, effective_date, TIMESTAMPTZ '2025-05-31 00:00:00+00', false FROM P
 UNION ALL SELECT * FROM O"""
+
+SCD2_RUN_COUNTS_SQL = f"""WITH {_standard_inputs()},
+RAW AS (SELECT * FROM market_quotes WHERE fetched_at >= TIMESTAMPTZ '2025-05-15 00:00:00+00'),
+MG AS ({SCD2_MERGE_SQL})
+SELECT (SELECT count(*) FROM RAW) AS raw_rows,
+       (SELECT count(*) FROM RAW WHERE current_price > 0 AND current_price < 'inf'::DOUBLE
+                                   AND NOT isnan(current_price)) AS valid_rows,
+       (SELECT count(*) FROM B) AS batch_rows, (SELECT count(*) FROM K) AS changed_keys,
+       (SELECT count(*) FROM B WHERE crypto_id NOT IN (SELECT crypto_id FROM HC)) AS new_keys,
+       (SELECT count(*) FROM MG) AS history_rows"""
