@@ -489,3 +489,77 @@ def run_counts_job(spark, tables_dir):
     c = result.counts
     names = ["raw_rows", "valid_rows", "batch_rows", "changed_keys", "new_keys", "history_rows"]
     return spark.createDataFrame([tuple(int(c[n]) for n in names)], ", ".join(f"{n} bigint" for n in names))
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def _quote_stream(spark, tables_dir):
+    from pricevault.schemas import QUOTES_SCHEMA
+    from pricevault.streaming.sinks import read_stream
+
+    return read_stream(spark, tables_dir, QUOTES_SCHEMA, "market_quotes.parquet")
+
+
+def stream_history_job(spark, tables_dir):
+    from pricevault.streaming import history as sh
+
+    root = work_dir(spark, "stream-history")
+    sh.stream_history(spark, _quote_stream(spark, tables_dir), root)
+    return sh.read_history(spark, root)
+
+
+def stream_quote_quarantine_job(spark, tables_dir):
+    from pricevault.streaming.quotes import quarantine_split
+
+    root = work_dir(spark, "stream-quarantine")
+    quarantine_split(_quote_stream(spark, tables_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoints")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def _stream_result(spark, tables_dir, name, run):
+    from pricevault.streaming.sinks import read_latest_epoch
+
+    root = work_dir(spark, name)
+    stream = _quote_stream(spark, tables_dir)
+    run(stream, f"{root}/result", f"{root}/checkpoint")
+    schema = spark.read.parquet(f"{root}/result").drop("epoch").schema
+    return read_latest_epoch(spark, f"{root}/result", schema)
+
+
+def stream_latest_prices_job(spark, tables_dir):
+    from pricevault.streaming.quotes import latest_prices
+
+    return _stream_result(spark, tables_dir, "stream-latest", latest_prices)
+
+
+def stream_daily_ohlc_job(spark, tables_dir):
+    from pricevault.streaming.quotes import daily_ohlc
+
+    return _stream_result(spark, tables_dir, "stream-ohlc", daily_ohlc)
+
+
+def stream_hourly_quote_counts_job(spark, tables_dir):
+    from pricevault.streaming.quotes import hourly_quote_counts
+
+    return _stream_result(spark, tables_dir, "stream-hourly", hourly_quote_counts)
+
+
+def stream_watermarked_windows_job(spark, tables_dir):
+    from pricevault.streaming.quotes import watermarked_hourly_windows
+
+    root = work_dir(spark, "stream-windows")
+    watermarked_hourly_windows(_quote_stream(spark, tables_dir), f"{root}/windows", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/windows")
+
+
+def stream_feed_parse_job(spark, tables_dir):
+    from pricevault.schemas import FEED_PAGES_SCHEMA
+    from pricevault.streaming.feed import parse_stream
+    from pricevault.streaming.sinks import read_stream
+
+    root = work_dir(spark, "stream-feed")
+    pages = read_stream(spark, tables_dir, FEED_PAGES_SCHEMA, "feed_pages.parquet")
+    parse_stream(pages, f"{root}/rows", f"{root}/errors", f"{root}/checkpoints")
+    return spark.read.parquet(f"{root}/rows").select(
+        "page_id", "fetched_at", "id", "current_price", "market_cap", "last_updated"
+    )
