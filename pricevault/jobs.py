@@ -563,3 +563,10 @@ def stream_feed_parse_job(spark, tables_dir):
     return spark.read.parquet(f"{root}/rows").select(
         "page_id", "fetched_at", "id", "current_price", "market_cap", "last_updated"
     )
+
+
+def scd2_replay_batches_job(spark, tables_dir):
+    """Every fetch merged in turn, a month of fetches per step, into a growing history."""
+    from pricevault.plans.replay import replay_fetches
+
+    return replay_fetches(spark, _quotes(spark, tables_dir), step="month")

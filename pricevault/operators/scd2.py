@@ -228,8 +228,9 @@ def backfill(raw: DataFrame) -> DataFrame:
 
     Input: raw quote rows. Valid quotes only; repeated deliveries of one fetch count once.
     """
-    q = valid_raw(raw).dropDuplicates(["snapshot_id", "id"])
-    quotes = project(q, keep=("fetched_at", "snapshot_id"))
+    # Repeated deliveries of one fetch are identical rows and adjacent in the order, so a copy never
+    # starts a version: no de-duplication shuffle is needed.
+    quotes = project(valid_raw(raw), keep=("fetched_at", "snapshot_id"))
     return versions_from_quotes(
         quotes.withColumnRenamed("fetched_at", "effective_date"),
         order=[F.col("effective_date"), F.col("snapshot_id")],

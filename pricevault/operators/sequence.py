@@ -4,8 +4,8 @@ A plain ``lag`` over ``Window.partitionBy(key)`` sends all rows of a key to one
 hold a large share of all quotes, so these helpers split each key's rows into time buckets:
 
 1. inside a bucket, ``lag``/``lead`` over ``partitionBy(key, bucket)`` (many small windows);
-2. per (key, bucket), the last (or first) row's values, found by a partially aggregated
-   ``max_by``/``min_by`` -- at most one row per key and bucket;
+2. per (key, bucket), the last (or first) row's values, taken from the windowed rows of step 1
+   (no second pass over the input) -- one row per key and bucket;
 3. over those bucket summaries, the previous (next) non-empty bucket of the key. This window holds one
    row per bucket of the key, bounded by the time span, not by the data volume;
 4. the first (last) row of a bucket takes its neighbour from step 3, by an equi-join on
@@ -44,17 +44,20 @@ def _neighbours(
 
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     shift = F.lead if forward else F.lag
-    inner = with_bucket.withColumn(_HAS, shift(F.lit(True)).over(w_in))
+    back = F.lag if forward else F.lead
+    inner = with_bucket.withColumn(_HAS, shift(F.lit(True)).over(w_in)).withColumn(
+        "__is_edge", back(F.lit(True)).over(w_in).isNull()
+    )
     for v in values:
         inner = inner.withColumn(prefix + v, shift(F.col(v)).over(w_in))
 
-    # One row per (key, bucket): the values of its edge row (last row when looking back, first when
-    # looking forward). Partial aggregation keeps a hot key from shuffling more than one row per task.
-    pick = F.min_by if forward else F.max_by
-    edges = with_bucket.groupBy(*keys, _BUCKET).agg(
-        pick(F.struct(*[F.col(v).alias(v) for v in values]), F.struct(*order)).alias(_EDGE)
-    )
+    # The edge row of each (key, bucket) -- its last row when looking back, its first when looking
+    # forward -- taken from the windowed rows, so the input is shuffled once. Over these (one row per
+    # key and bucket) the neighbouring bucket's edge is found.
     w_b = Window.partitionBy(*keys).orderBy(_BUCKET)
+    edges = inner.filter(F.col("__is_edge")).select(
+        *keys, _BUCKET, F.struct(*[F.col(v).alias(v) for v in values]).alias(_EDGE)
+    )
     edges = edges.select(*keys, _BUCKET, shift(F.col(_EDGE)).over(w_b).alias(_EDGE))
 
     joined = inner.join(edges, on=[*keys, _BUCKET], how="left")
@@ -65,7 +68,7 @@ def _neighbours(
             prefix + v, F.when(in_bucket, F.col(prefix + v)).otherwise(F.col(_EDGE)[v])
         )
     out = out.withColumn(has_col, in_bucket | F.col(_EDGE).isNotNull())
-    return out.drop(_BUCKET, _EDGE, _HAS)
+    return out.drop(_BUCKET, _EDGE, _HAS, "__is_edge")
 
 
 def with_previous(
