@@ -461,9 +461,8 @@ def _standard_daily_load(spark, tables_dir):
     before = raw.filter(F.col("fetched_at") < _ts(SPLIT_TS))
     after = raw.filter(F.col("fetched_at") >= _ts(SPLIT_TS))
     root = work_dir(spark, "history-store")
-    history = scd2.backfill(before)
-    newest = history.select(F.max("effective_date")).first()[0]
-    seed_store(history, f"{root}/store", newest or SPLIT_TS)
+    # Every seeded version starts before the split, so the split time orders the seed before the load.
+    seed_store(scd2.backfill(before), f"{root}/store", SPLIT_TS)
     result = run_daily_load(
         spark,
         after,

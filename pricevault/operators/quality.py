@@ -75,15 +75,15 @@ def check_version_keys(history: DataFrame) -> DataFrame:
     )
 
 
-def enforce_batch_gates(batch: DataFrame, max_duplicate_keys: int = 0) -> None:
-    """Raise :class:`GateError` when a quote batch repeats more keys than allowed or has a bad price.
-
-    Both figures come from one aggregation pass over the batch.
+def enforce_batch_gates(batch: DataFrame, max_duplicate_keys: int = 0) -> int:
+    """Raise :class:`GateError` when a quote batch repeats more keys than allowed, has a null key or a
+    bad price; otherwise return the batch's row count. All figures come from one aggregation pass.
     """
     per_key = batch.groupBy("crypto_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(~is_valid_price("price_usd")).alias("bad")
     )
     row = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.count_if(F.col("n") > 1).alias("dups"),
         F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
         F.count_if(F.col("crypto_id").isNull()).alias("null_keys"),
@@ -94,6 +94,7 @@ def enforce_batch_gates(batch: DataFrame, max_duplicate_keys: int = 0) -> None:
         raise GateError("the batch has a null key")
     if row["bad"]:
         raise GateError(f"{row['bad']} batch rows have an unusable price")
+    return int(row["rows"])
 
 
 def enforce_version_keys(history: DataFrame) -> None:

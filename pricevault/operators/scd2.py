@@ -167,13 +167,17 @@ def versions_from_quotes(
     values differ (null-safely) from the previous quote's; it ends where the next version starts.
     """
     order = list(order) if order is not None else [F.col(time_col)]
-    bucket = hour_bucket(time_col)
-    seq = with_previous(quotes, keys, order, list(tracked), bucket)
+    # One bucket column for both passes, so the second pass reuses the first one's partitioning.
+    bucketed = quotes.withColumn("__vbucket", hour_bucket(time_col))
+    seq = with_previous(bucketed, keys, order, list(tracked), "__vbucket")
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
     starts = seq.filter(~F.col("has_prev") | ~same).drop("has_prev", *["prev_" + c for c in tracked])
-    ended = with_next(starts, keys, order, [time_col], bucket)
+    # The end-date pass reads the starts twice (bucket edges and rows). A reliable checkpoint keeps
+    # their (key, bucket) partitioning and stops the first pass's shuffle from running again.
+    starts = starts.checkpoint()
+    ended = with_next(starts, keys, order, [time_col], "__vbucket")
     return ended.select(
         *QUOTE_COLUMNS,
         F.col(time_col).alias("effective_date"),

@@ -32,7 +32,7 @@ def _neighbours(
     keys: Sequence[str],
     order: Sequence[Column],
     values: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     prefix: str,
     has_col: str,
     forward: bool,
@@ -40,9 +40,13 @@ def _neighbours(
     order = list(order)
     values = list(values)
     keys = list(keys)
-    with_bucket = df.withColumn(_BUCKET, bucket)
+    # A bucket given by name is used as is (keeping any partitioning on it); an expression is added.
+    if isinstance(bucket, str):
+        b_col, with_bucket = bucket, df
+    else:
+        b_col, with_bucket = _BUCKET, df.withColumn(_BUCKET, bucket)
 
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    w_in = Window.partitionBy(*keys, b_col).orderBy(*order)
     shift = F.lead if forward else F.lag
     back = F.lag if forward else F.lead
     inner = with_bucket.withColumn(_HAS, shift(F.lit(True)).over(w_in)).withColumn(
@@ -54,13 +58,13 @@ def _neighbours(
     # The edge row of each (key, bucket) -- its last row when looking back, its first when looking
     # forward -- taken from the windowed rows, so the input is shuffled once. Over these (one row per
     # key and bucket) the neighbouring bucket's edge is found.
-    w_b = Window.partitionBy(*keys).orderBy(_BUCKET)
+    w_b = Window.partitionBy(*keys).orderBy(b_col)
     edges = inner.filter(F.col("__is_edge")).select(
-        *keys, _BUCKET, F.struct(*[F.col(v).alias(v) for v in values]).alias(_EDGE)
+        *keys, b_col, F.struct(*[F.col(v).alias(v) for v in values]).alias(_EDGE)
     )
-    edges = edges.select(*keys, _BUCKET, shift(F.col(_EDGE)).over(w_b).alias(_EDGE))
+    edges = edges.select(*keys, b_col, shift(F.col(_EDGE)).over(w_b).alias(_EDGE))
 
-    joined = inner.join(edges, on=[*keys, _BUCKET], how="left")
+    joined = inner.join(edges, on=[*keys, b_col], how="left")
     in_bucket = F.col(_HAS).isNotNull()
     out = joined
     for v in values:
@@ -68,7 +72,8 @@ def _neighbours(
             prefix + v, F.when(in_bucket, F.col(prefix + v)).otherwise(F.col(_EDGE)[v])
         )
     out = out.withColumn(has_col, in_bucket | F.col(_EDGE).isNotNull())
-    return out.drop(_BUCKET, _EDGE, _HAS, "__is_edge")
+    dropped = [_EDGE, _HAS, "__is_edge"] + ([] if isinstance(bucket, str) else [_BUCKET])
+    return out.drop(*dropped)
 
 
 def with_previous(
@@ -76,7 +81,7 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[Column],
     values: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     prefix: str = "prev_",
     has_col: str = "has_prev",
 ) -> DataFrame:
@@ -93,7 +98,7 @@ def with_next(
     keys: Sequence[str],
     order: Sequence[Column],
     values: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     prefix: str = "next_",
     has_col: str = "has_next",
 ) -> DataFrame:

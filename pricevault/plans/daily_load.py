@@ -74,31 +74,32 @@ def run_daily_load(
 
     # The batch is small (one row per asset); a reliable checkpoint cuts its lineage for the steps below.
     batch = quotes.batch_of_latest(raw).checkpoint()
-    quality.enforce_batch_gates(batch, max_duplicate_keys)
+    batch_rows = quality.enforce_batch_gates(batch, max_duplicate_keys)
+    if batch_rows == 0:
+        return LoadResult(batch_ts, "skip", counts | {"batch_rows": 0})
 
     current = store.read_store_current(spark, store_root)
     merged = scd2.merge_current(current, batch, batch_ts)
-    opened = merged.filter(F.col("is_current") & (F.col("effective_date") == F.lit(batch_ts).cast("timestamp")))
-    clashes = opened.join(store.read_store(spark, store_root), ["crypto_id", "effective_date"], "left_semi")
-    if not clashes.isEmpty():
+    ts = F.lit(batch_ts).cast("timestamp")
+    opened = merged.filter(F.col("is_current") & (F.col("effective_date") == ts))
+    stored_at_ts = store.read_store(spark, store_root).filter(F.col("effective_date") == ts)
+    if not opened.join(stored_at_ts, ["crypto_id", "effective_date"], "left_semi").isEmpty():
         raise quality.GateError("the new versions repeat a stored (crypto_id, effective_date)")
 
-    new_ids = batch.join(current, "crypto_id", "left_anti").select("crypto_id")
     write_obs = Observation("write")
     written = merged.observe(
         write_obs,
         F.count(F.lit(1)).alias("written_rows"),
         F.count_if(~F.col("is_current")).alias("changed_keys"),
+        F.count_if(F.col("is_current") & (F.col("effective_date") == ts)).alias("opened"),
     )
-    if batch.isEmpty():
-        return LoadResult(batch_ts, "skip", counts | {"batch_rows": 0})
+    closed_before = store.read_store_closed(spark, store_root).count()
     store.commit_batch(written, store_root, batch_ts)
     w = write_obs.get
-    closed_before = store.read_store_closed(spark, store_root).count() - w["changed_keys"]
     counts.update(
-        batch_rows=batch.count(),
+        batch_rows=batch_rows,
         changed_keys=w["changed_keys"],
-        new_keys=new_ids.count(),
+        new_keys=w["opened"] - w["changed_keys"],
         history_rows=closed_before + w["written_rows"],
     )
     return LoadResult(batch_ts, "initial" if newest is None else "merge", counts)
