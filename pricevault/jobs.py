@@ -569,3 +569,15 @@ def scd2_replay_batches_job(spark, tables_dir):
     from pricevault.plans.replay import replay_fetches
 
     return replay_fetches(spark, _quotes(spark, tables_dir), step="month")
+
+
+def _feed_to_archive_sql() -> str:
+    from pricevault.sources.feed import feed_parse_sql
+
+    parsed = feed_parse_sql(("page_id", "fetched_at", "vs_currency"))
+    return f"""SELECT page_id, CAST(timezone('UTC', fetched_at) AS DATE) AS snapshot_date, vs_currency, id, symbol,
+       name, current_price, market_cap, market_cap_rank, total_volume, roi, last_updated
+FROM ({parsed})"""
+
+
+FEED_TO_ARCHIVE_SQL = _feed_to_archive_sql()

@@ -119,3 +119,11 @@ FROM price_history
 """
 
 HISTORY_SQL_SQL = "SELECT name, price_usd, effective_date FROM price_history"
+
+HISTORY_METRICS_FORMATTED_SQL = """
+WITH m AS (""" + HISTORY_METRICS_SQL + """)
+SELECT format('{:,}', total_records) AS total_records, format('{:,}', active_records) AS active_records,
+       format('{:,}', historical_records) AS historical_records,
+       strftime(timezone('UTC', last_update), '%Y-%m-%d %H:%M') AS last_update
+FROM m
+"""
