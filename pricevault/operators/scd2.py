@@ -177,7 +177,7 @@ def versions_from_quotes(
     # The end-date pass reads the starts twice (bucket edges and rows). A reliable checkpoint keeps
     # their (key, bucket) partitioning and stops the first pass's shuffle from running again.
     starts = starts.checkpoint()
-    ended = with_next(starts, keys, order, [time_col], "__vbucket")
+    ended = with_next(starts, keys, order, [time_col], "__vbucket", partitioned=True)
     return ended.select(
         *QUOTE_COLUMNS,
         F.col(time_col).alias("effective_date"),

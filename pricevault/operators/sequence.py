@@ -3,16 +3,18 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` sends all rows of a key to one task. One asset can
 hold a large share of all quotes, so these helpers split each key's rows into time buckets:
 
-1. inside a bucket, ``lag``/``lead`` over ``partitionBy(key, bucket)`` (many small windows);
-2. per (key, bucket), the last (or first) row's values, taken from the windowed rows of step 1
-   (no second pass over the input) -- one row per key and bucket;
-3. over those bucket summaries, the previous (next) non-empty bucket of the key. This window holds one
+1. per (key, bucket), the last (or first) row's values by a partially aggregated ``max_by``/``min_by``
+   -- one row per key and bucket, combined map-side so a hot key ships one row per task;
+2. over those bucket summaries, the previous (next) non-empty bucket of the key. This window holds one
    row per bucket of the key, bounded by the time span, not by the data volume;
-4. the first (last) row of a bucket takes its neighbour from step 3, by an equi-join on
-   (key, bucket), which reuses the partitioning of step 1.
+3. that neighbour is added to the bucket as one synthetic row sorting before (after) the bucket's
+   rows, and ``lag``/``lead`` run over ``partitionBy(key, bucket)``: many small windows, one shuffle.
 
-The bucket column must never decrease along the order (e.g. the hour of the first order column),
-and the order must be total within a key (callers de-duplicate first).
+Input that is already partitioned by (key, bucket) skips the union: windows run in place and the
+bucket edges are joined back on (key, bucket).
+
+The bucket column must never decrease along the order (e.g. the hour of the first order column).
+Rows tied in the order must carry equal values (e.g. repeated deliveries of one quote).
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 _BUCKET = "__bucket"
 _EDGE = "__edge"
 _HAS = "__has"
+_SYN = "__synthetic"
 
 
 def _neighbours(
@@ -36,6 +39,7 @@ def _neighbours(
     prefix: str,
     has_col: str,
     forward: bool,
+    partitioned: bool,
 ) -> DataFrame:
     order = list(order)
     values = list(values)
@@ -45,32 +49,48 @@ def _neighbours(
         b_col, with_bucket = bucket, df
     else:
         b_col, with_bucket = _BUCKET, df.withColumn(_BUCKET, bucket)
-
-    w_in = Window.partitionBy(*keys, b_col).orderBy(*order)
     shift = F.lead if forward else F.lag
+    w_b = Window.partitionBy(*keys).orderBy(b_col)
+    edge_struct = F.struct(*[F.col(v).alias(v) for v in values])
+
+    if not partitioned:
+        # Bucket edges by a partially aggregated max_by/min_by (one row per task and bucket crosses the
+        # network), shifted to the neighbouring bucket and injected there as one synthetic row that sorts
+        # before (looking back) or after (looking forward) the bucket's own rows. The input is then
+        # shuffled once, by (key, bucket), and no windowed data is read twice.
+        pick = F.min_by if forward else F.max_by
+        edges = with_bucket.groupBy(*keys, b_col).agg(pick(edge_struct, F.struct(*order)).alias(_EDGE))
+        synth = (
+            edges.select(*keys, b_col, shift(F.col(_EDGE)).over(w_b).alias(_EDGE))
+            .filter(F.col(_EDGE).isNotNull())
+            .select(*keys, b_col, *[F.col(_EDGE)[v].alias(v) for v in values], F.lit(True).alias(_SYN))
+        )
+        u = with_bucket.withColumn(_SYN, F.lit(False)).unionByName(synth, allowMissingColumns=True)
+        syn_first = F.col(_SYN).asc() if forward else F.col(_SYN).desc()
+        w = Window.partitionBy(*keys, b_col).orderBy(syn_first, *order)
+        out = u.withColumn(_HAS, shift(F.lit(True)).over(w))
+        for v in values:
+            out = out.withColumn(prefix + v, shift(F.col(v)).over(w))
+        out = out.filter(~F.col(_SYN)).withColumn(has_col, F.col(_HAS).isNotNull())
+        dropped = [_SYN, _HAS] + ([] if isinstance(bucket, str) else [_BUCKET])
+        return out.drop(*dropped)
+
+    # Input already partitioned by (key, bucket): the windows need no shuffle, so the edges are taken
+    # from the windowed rows and joined back on (key, bucket).
+    w_in = Window.partitionBy(*keys, b_col).orderBy(*order)
     back = F.lag if forward else F.lead
     inner = with_bucket.withColumn(_HAS, shift(F.lit(True)).over(w_in)).withColumn(
         "__is_edge", back(F.lit(True)).over(w_in).isNull()
     )
     for v in values:
         inner = inner.withColumn(prefix + v, shift(F.col(v)).over(w_in))
-
-    # The edge row of each (key, bucket) -- its last row when looking back, its first when looking
-    # forward -- taken from the windowed rows, so the input is shuffled once. Over these (one row per
-    # key and bucket) the neighbouring bucket's edge is found.
-    w_b = Window.partitionBy(*keys).orderBy(b_col)
-    edges = inner.filter(F.col("__is_edge")).select(
-        *keys, b_col, F.struct(*[F.col(v).alias(v) for v in values]).alias(_EDGE)
-    )
+    edges = inner.filter(F.col("__is_edge")).select(*keys, b_col, edge_struct.alias(_EDGE))
     edges = edges.select(*keys, b_col, shift(F.col(_EDGE)).over(w_b).alias(_EDGE))
-
     joined = inner.join(edges, on=[*keys, b_col], how="left")
     in_bucket = F.col(_HAS).isNotNull()
     out = joined
     for v in values:
-        out = out.withColumn(
-            prefix + v, F.when(in_bucket, F.col(prefix + v)).otherwise(F.col(_EDGE)[v])
-        )
+        out = out.withColumn(prefix + v, F.when(in_bucket, F.col(prefix + v)).otherwise(F.col(_EDGE)[v]))
     out = out.withColumn(has_col, in_bucket | F.col(_EDGE).isNotNull())
     dropped = [_EDGE, _HAS, "__is_edge"] + ([] if isinstance(bucket, str) else [_BUCKET])
     return out.drop(*dropped)
@@ -84,13 +104,15 @@ def with_previous(
     bucket: Column | str,
     prefix: str = "prev_",
     has_col: str = "has_prev",
+    partitioned: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for each value column, taken from the previous row of the same key.
 
     ``has_col`` is true when such a row exists. Order columns are ascending with nulls first; pass
-    non-null sort expressions where a different null order is wanted.
+    non-null sort expressions where a different null order is wanted. ``partitioned`` says the input
+    is already hash-partitioned by (keys, bucket column), as a checkpoint of such data is.
     """
-    return _neighbours(df, keys, order, values, bucket, prefix, has_col, forward=False)
+    return _neighbours(df, keys, order, values, bucket, prefix, has_col, False, partitioned)
 
 
 def with_next(
@@ -101,9 +123,10 @@ def with_next(
     bucket: Column | str,
     prefix: str = "next_",
     has_col: str = "has_next",
+    partitioned: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for each value column, taken from the next row of the same key."""
-    return _neighbours(df, keys, order, values, bucket, prefix, has_col, forward=True)
+    return _neighbours(df, keys, order, values, bucket, prefix, has_col, True, partitioned)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
