@@ -27,9 +27,9 @@ def hour_start(ts) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
 
 
-def hour_bucket(ts) -> Column:
-    """Whole hours since the epoch: a monotone, small-cardinality bucket for splitting a key's rows."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR))
+def time_bucket(ts, seconds: int = 60) -> Column:
+    """Whole ``seconds``-wide intervals since the epoch: a monotone bucket for splitting a key's rows."""
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(seconds * 1_000_000))
 
 
 def seconds_between(start, end) -> Column:

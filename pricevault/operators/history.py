@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import hour_bucket, hours_between
+from pricevault.functions.calendar import hours_between, time_bucket
 from pricevault.operators.sequence import with_previous
 
 
@@ -91,7 +91,7 @@ def name_history(history: DataFrame) -> DataFrame:
         ["crypto_id"],
         [F.col("effective_date")],
         ["name", "symbol"],
-        hour_bucket("effective_date"),
+        time_bucket("effective_date"),
     )
     moved = F.col("has_prev") & (
         ~F.col("name").eqNullSafe(F.col("prev_name")) | ~F.col("symbol").eqNullSafe(F.col("prev_symbol"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import hour_bucket
+from pricevault.functions.calendar import time_bucket
 from pricevault.functions.prices import is_valid_price
 from pricevault.operators.sequence import with_previous
 
@@ -130,7 +130,7 @@ def invariant_audit(history: DataFrame) -> DataFrame:
         ["crypto_id"],
         order,
         ["end_date"],
-        hour_bucket("effective_date"),
+        time_bucket("effective_date"),
     )
     seam_break = F.col("has_prev") & (
         F.col("prev_end_date").isNull() | (F.col("prev_end_date") != F.col("effective_date"))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import hour_bucket
+from pricevault.functions.calendar import time_bucket
 from pricevault.operators.quotes import project, valid_raw
 from pricevault.operators.sequence import with_next, with_previous
 from pricevault.schemas import HISTORY_COLUMNS, KEY_COLUMNS, QUOTE_COLUMNS, TRACKED_COLUMNS
@@ -159,16 +159,18 @@ def versions_from_quotes(
     order: Sequence[Column] | None = None,
     keys: Sequence[str] = KEY_COLUMNS,
     tracked: Sequence[str] = TRACKED_COLUMNS,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Versions of a time-ordered quote sequence per key.
 
     ``quotes`` has the eight quote columns and ``time_col``; ``order`` (default ``time_col``) must be
     total within a key. A version starts at the first quote of a key and at each quote whose tracked
     values differ (null-safely) from the previous quote's; it ends where the next version starts.
+    Windows run per key and ``bucket_seconds`` of time, so a busy key is spread over many tasks.
     """
     order = list(order) if order is not None else [F.col(time_col)]
     # One bucket column for both passes, so the second pass reuses the first one's partitioning.
-    bucketed = quotes.withColumn("__vbucket", hour_bucket(time_col))
+    bucketed = quotes.withColumn("__vbucket", time_bucket(time_col, bucket_seconds))
     seq = with_previous(bucketed, keys, order, list(tracked), "__vbucket")
     same = F.lit(True)
     for c in tracked:

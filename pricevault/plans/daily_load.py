@@ -87,14 +87,16 @@ def run_daily_load(
         raise quality.GateError("the new versions repeat a stored (crypto_id, effective_date)")
 
     write_obs = Observation("write")
-    written = merged.observe(
+    closed_before = store.read_store_closed(spark, store_root).count()
+    store.commit_batch(
+        merged,
+        store_root,
+        batch_ts,
         write_obs,
         F.count(F.lit(1)).alias("written_rows"),
         F.count_if(~F.col("is_current")).alias("changed_keys"),
         F.count_if(F.col("is_current") & (F.col("effective_date") == ts)).alias("opened"),
     )
-    closed_before = store.read_store_closed(spark, store_root).count()
-    store.commit_batch(written, store_root, batch_ts)
     w = write_obs.get
     counts.update(
         batch_rows=batch_rows,

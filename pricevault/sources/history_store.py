@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,13 +86,20 @@ def read_store_closed(spark: SparkSession, root: str) -> DataFrame:
     return df.filter(~F.col("is_current")).select(*HISTORY_COLUMNS)
 
 
-def commit_batch(rows: DataFrame, root: str, batch_ts: dt.datetime) -> str:
-    """Write a batch's closed and current rows as a new batch folder; returns the folder."""
+def commit_batch(
+    rows: DataFrame, root: str, batch_ts: dt.datetime, observation: Observation | None = None, *metrics: Column
+) -> str:
+    """Write a batch's closed and current rows as a new batch folder; returns the folder.
+
+    ``observation`` with ``metrics`` is attached above the range exchange, where every written row
+    passes exactly once (the range partitioner's sampling pass runs below it).
+    """
     path = f"{root.rstrip('/')}/batch={batch_key(batch_ts)}"
+    prepared = rows.select(*HISTORY_COLUMNS).repartitionByRange("is_current", "crypto_id", "effective_date")
+    if observation is not None:
+        prepared = prepared.observe(observation, *metrics)
     (
-        rows.select(*HISTORY_COLUMNS)
-        .repartition("is_current", "crypto_id")
-        .sortWithinPartitions("is_current", "crypto_id", "effective_date")
+        prepared.sortWithinPartitions("is_current", "crypto_id", "effective_date")
         .write.mode("errorifexists")
         .partitionBy("is_current")
         .parquet(path)

@@ -66,12 +66,13 @@ def history_or_empty(spark: SparkSession, path: str) -> DataFrame:
 def write_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a history with current and closed rows stored apart (``is_current=true|false`` folders).
 
-    Readers that keep only current rows prune the closed folder; sorting by key inside each folder
-    keeps one key's rows in few row groups so key lookups skip most of the rest.
+    Readers that keep only current rows prune the closed folder. Range partitioning on (flag, key,
+    version start) clusters each key's rows into few files and row groups, so key lookups skip most of
+    the rest, while a key with very many versions is still split over several tasks.
     """
     (
         history.select(*HISTORY_COLUMNS)
-        .repartition("is_current", "crypto_id")
+        .repartitionByRange("is_current", "crypto_id", "effective_date")
         .sortWithinPartitions("is_current", "crypto_id", "effective_date")
         .write.mode(mode)
         .partitionBy("is_current")
