@@ -32,11 +32,12 @@ def fold_micro_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id:
     fresh = scd2.distinct_valid_quotes(batch).join(
         seen.select("crypto_id", "snapshot_id"), ["crypto_id", "snapshot_id"], "left_anti"
     )
-    fresh = fresh.select(*STORED_QUOTE_SCHEMA.fieldNames()).checkpoint()
+    # The written quotes epoch is the lineage cut: everything below reads it back.
+    write_epoch(fresh.select(*STORED_QUOTE_SCHEMA.fieldNames()), quotes_root, batch_id)
+    all_quotes = read_epochs(spark, quotes_root, STORED_QUOTE_SCHEMA, before=batch_id + 1)
+    fresh = read_epochs(spark, quotes_root, STORED_QUOTE_SCHEMA, before=batch_id + 1, since=batch_id)
     if fresh.isEmpty():
         return
-    write_epoch(fresh, quotes_root, batch_id)
-    all_quotes = read_epochs(spark, quotes_root, STORED_QUOTE_SCHEMA, before=batch_id + 1)
     history = read_latest_epoch(spark, history_root, HISTORY_SCHEMA, before=batch_id)
     write_epoch(scd2.refold(history, all_quotes, fresh), history_root, batch_id)
 
