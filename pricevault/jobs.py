@@ -233,6 +233,11 @@ def version_durations_job(spark, tables_dir):
     return hist.version_durations(_repaired(spark, tables_dir))
 
 
+def history_changes_daily_job(spark, tables_dir):
+    """Daily type 2 change activity of the repaired stored history."""
+    return hist.changes_daily(_repaired(spark, tables_dir))
+
+
 def name_collisions_job(spark, tables_dir):
     return hist.name_collisions(_history(spark, tables_dir))
 
@@ -439,7 +444,7 @@ def history_layout_job(spark, tables_dir):
     return read_history(spark, path)
 
 
-# Reference SQL (DuckDB) for jobs that return a table as stored, or a parse of one.
+# DuckDB statements for jobs that return a table as stored, or a parse of one.
 HISTORY_AS_STORED_SQL = "SELECT * FROM price_history"
 
 ARCHIVE_WRITE_SQL = """

@@ -67,6 +67,33 @@ def version_durations(history: DataFrame) -> DataFrame:
     )
 
 
+def changes_daily(history: DataFrame) -> DataFrame:
+    """Per UTC day of a valid history: versions opened, first versions (new assets), and versions
+    closed. Two partially aggregated counts joined on the day."""
+    from pricevault.functions.calendar import utc_date
+
+    first_start = history.groupBy("crypto_id").agg(F.min("effective_date").alias("first_start"))
+    opened = (
+        history.join(first_start, "crypto_id")
+        .groupBy(utc_date("effective_date").alias("change_date"))
+        .agg(
+            F.count(F.lit(1)).alias("versions_opened"),
+            F.count_if(F.col("effective_date") == F.col("first_start")).alias("new_assets"),
+        )
+    )
+    closed = (
+        history.filter(F.col("end_date").isNotNull())
+        .groupBy(utc_date("end_date").alias("change_date"))
+        .agg(F.count(F.lit(1)).alias("versions_closed"))
+    )
+    return opened.join(closed, "change_date", "full").select(
+        "change_date",
+        F.coalesce("versions_opened", F.lit(0)).alias("versions_opened"),
+        F.coalesce("new_assets", F.lit(0)).alias("new_assets"),
+        F.coalesce("versions_closed", F.lit(0)).alias("versions_closed"),
+    )
+
+
 def name_collisions(history: DataFrame) -> DataFrame:
     """Display names used by more than one asset id, with the sorted ids."""
     return (
@@ -136,7 +163,7 @@ def _as_of_sql(instant: str) -> str:
             f"AND (end_date IS NULL OR end_date > TIMESTAMPTZ '{instant}')")
 
 
-# Reference SQL (DuckDB) over the repaired history, with the standard instants.
+# DuckDB statements over the repaired history, with the standard instants.
 HISTORY_AS_OF_SQL = _on_repaired(_as_of_sql("2025-04-15 12:00:00+00"))
 
 CHANGES_BETWEEN_SQL = _on_repaired(f"""
@@ -166,3 +193,15 @@ SELECT crypto_id, count(*) AS versions, count(end_date) AS closed_versions,
        max((epoch_us(end_date) - epoch_us(effective_date)) / 3600000000.0) AS max_hours
 FROM R GROUP BY crypto_id
 """)
+
+HISTORY_CHANGES_DAILY_SQL = _on_repaired("""
+, F AS (SELECT crypto_id, min(effective_date) AS first_start FROM R GROUP BY crypto_id),
+O AS (SELECT CAST(timezone('UTC', effective_date) AS DATE) AS change_date, count(*) AS versions_opened,
+             count(*) FILTER (WHERE effective_date = first_start) AS new_assets
+      FROM R JOIN F USING (crypto_id) GROUP BY 1),
+C AS (SELECT CAST(timezone('UTC', end_date) AS DATE) AS change_date, count(*) AS versions_closed
+      FROM R WHERE end_date IS NOT NULL GROUP BY 1)
+SELECT change_date, coalesce(versions_opened, 0) AS versions_opened, coalesce(new_assets, 0) AS new_assets,
+       coalesce(versions_closed, 0) AS versions_closed
+FROM O FULL JOIN C USING (change_date)
+""")

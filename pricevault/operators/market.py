@@ -205,7 +205,7 @@ def snapshot_dedupe(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the reports above.
+# DuckDB statements (tables as views) of what the reports above return.
 DAILY_CLOSE_SQL = """
 WITH v AS (
   SELECT * FROM market_quotes

@@ -93,7 +93,7 @@ def rejection_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views).
+# DuckDB statements (tables as views) of what these jobs return.
 _VALID = "current_price > 0 AND current_price < 'inf'::DOUBLE AND NOT isnan(current_price)"
 
 QUOTES_PROJECT_SQL = """

@@ -281,7 +281,7 @@ def append_delta(history: DataFrame, batch: DataFrame, batch_ts: dt.datetime) ->
     return carried.select(*HISTORY_COLUMNS).unionByName(closed).unionByName(b.select(*HISTORY_COLUMNS))
 
 
-# Reference SQL (DuckDB) for the one-job backfill, over any relation shaped like market_quotes.
+# DuckDB statements for the one-job backfill, over any relation shaped like market_quotes.
 def backfill_sql(source: str = "market_quotes") -> str:
     """DuckDB SQL building the versions of ``source``'s valid quotes."""
     return f"""
@@ -327,7 +327,7 @@ FROM k
 """
 
 
-# Reference SQL (DuckDB) for the standard merge: history from quotes fetched before 2025-05-15,
+# DuckDB statements for the standard merge: history from quotes fetched before 2025-05-15,
 # batch of each id's latest valid quote fetched from then on, batch time 2025-05-31.
 def _standard_inputs() -> str:
     from pricevault.operators.quotes import latest_batch_sql

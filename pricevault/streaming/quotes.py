@@ -97,7 +97,7 @@ def watermarked_hourly_windows(quotes_stream: DataFrame, out_path: str, checkpoi
                .option("checkpointLocation", checkpoint))
 
 
-# Reference SQL (DuckDB) for the final results over a whole table.
+# DuckDB statements for the final results over a whole table.
 STREAM_LATEST_PRICES_SQL = """
 SELECT id AS crypto_id, arg_max(current_price, (fetched_at, snapshot_id)) AS price_usd,
        arg_max(market_cap, (fetched_at, snapshot_id)) AS market_cap, max(fetched_at) AS fetched_at,

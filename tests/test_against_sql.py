@@ -42,6 +42,7 @@ CASES = [
     (jobs.top_movers_job, hist.TOP_MOVERS_SQL),
     (jobs.version_durations_job, hist.VERSION_DURATIONS_SQL),
     (jobs.name_collisions_job, hist.NAME_COLLISIONS_SQL),
+    (jobs.history_changes_daily_job, hist.HISTORY_CHANGES_DAILY_SQL),
     (jobs.name_history_job, hist.NAME_HISTORY_SQL),
     (jobs.batch_admission_job, runs.BATCH_ADMISSION_SQL),
     (jobs.restart_pending_batches_job, runs.RESTART_PENDING_SQL),

@@ -101,8 +101,11 @@ def _raw_quotes(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+def day(d):
+    return dt.datetime(2024, 1, d, tzinfo=UTC)
+
+
 def test_backfill_versions(spark):
-    day = lambda d: dt.datetime(2024, 1, d, tzinfo=UTC)
     rows = [
         (1, day(1), "a", "a", "A", 10.0, 1.0, 1.0, 1.0, 1.0),
         (2, day(2), "a", "a", "A", 11.0, 1.0, 1.0, 1.0, 1.0),
