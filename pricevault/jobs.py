@@ -520,32 +520,32 @@ def stream_quote_quarantine_job(spark, tables_dir):
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def _stream_result(spark, tables_dir, name, run):
-    from pricevault.streaming.sinks import read_latest_epoch
+def _stream_result(spark, tables_dir, name, run, keys):
+    from pricevault.streaming.sinks import read_upserts
 
     root = work_dir(spark, name)
     stream = _quote_stream(spark, tables_dir)
     run(stream, f"{root}/result", f"{root}/checkpoint")
     schema = spark.read.parquet(f"{root}/result").drop("epoch").schema
-    return read_latest_epoch(spark, f"{root}/result", schema)
+    return read_upserts(spark, f"{root}/result", schema, keys)
 
 
 def stream_latest_prices_job(spark, tables_dir):
-    from pricevault.streaming.quotes import latest_prices
+    from pricevault.streaming import quotes as sq
 
-    return _stream_result(spark, tables_dir, "stream-latest", latest_prices)
+    return _stream_result(spark, tables_dir, "stream-latest", sq.latest_prices, sq.LATEST_PRICES_KEYS)
 
 
 def stream_daily_ohlc_job(spark, tables_dir):
-    from pricevault.streaming.quotes import daily_ohlc
+    from pricevault.streaming import quotes as sq
 
-    return _stream_result(spark, tables_dir, "stream-ohlc", daily_ohlc)
+    return _stream_result(spark, tables_dir, "stream-ohlc", sq.daily_ohlc, sq.DAILY_OHLC_KEYS)
 
 
 def stream_hourly_quote_counts_job(spark, tables_dir):
-    from pricevault.streaming.quotes import hourly_quote_counts
+    from pricevault.streaming import quotes as sq
 
-    return _stream_result(spark, tables_dir, "stream-hourly", hourly_quote_counts)
+    return _stream_result(spark, tables_dir, "stream-hourly", sq.hourly_quote_counts, sq.HOURLY_COUNTS_KEYS)
 
 
 def stream_watermarked_windows_job(spark, tables_dir):

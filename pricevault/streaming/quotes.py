@@ -27,10 +27,12 @@ def quarantine_split(quotes_stream: DataFrame, clean_path: str, quarantine_path:
                .option("checkpointLocation", f"{checkpoint_root}/quarantine"))
 
 
-def _complete_to_epochs(agg: DataFrame, result_root: str, checkpoint: str) -> None:
-    """Run an aggregation in complete mode; each micro-batch writes the full result as a new epoch."""
+def _updates_to_epochs(agg: DataFrame, result_root: str, checkpoint: str) -> None:
+    """Run an aggregation in update mode; each micro-batch writes only the rows it changed as a new
+    epoch (rewriting the same epoch on a retry). Read the result with
+    :func:`~pricevault.streaming.sinks.read_upserts`."""
     writer = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_epoch(df, result_root, bid))
         .option("checkpointLocation", checkpoint)
     )
@@ -53,7 +55,7 @@ def latest_prices(quotes_stream: DataFrame, result_root: str, checkpoint: str) -
         )
         .select("crypto_id", "q.price_usd", "q.market_cap", "q.fetched_at", "q.snapshot_id")
     )
-    _complete_to_epochs(agg, result_root, checkpoint)
+    _updates_to_epochs(agg, result_root, checkpoint)
 
 
 def daily_ohlc(quotes_stream: DataFrame, result_root: str, checkpoint: str) -> None:
@@ -68,7 +70,7 @@ def daily_ohlc(quotes_stream: DataFrame, result_root: str, checkpoint: str) -> N
         F.max_by("current_price", order).alias("close"),
         F.count(F.lit(1)).alias("quotes"),
     )
-    _complete_to_epochs(agg, result_root, checkpoint)
+    _updates_to_epochs(agg, result_root, checkpoint)
 
 
 def hourly_quote_counts(quotes_stream: DataFrame, result_root: str, checkpoint: str) -> None:
@@ -77,7 +79,7 @@ def hourly_quote_counts(quotes_stream: DataFrame, result_root: str, checkpoint:
         F.count(F.lit(1)).alias("quotes"),
         F.count_if(is_valid_price("current_price")).alias("valid_quotes"),
     ).select("crypto_id", F.col("window.start").alias("window_start"), "quotes", "valid_quotes")
-    _complete_to_epochs(agg, result_root, checkpoint)
+    _updates_to_epochs(agg, result_root, checkpoint)
 
 
 def watermarked_hourly_windows(quotes_stream: DataFrame, out_path: str, checkpoint: str, delay: str = "2 hours") -> None:
@@ -120,3 +122,9 @@ def _feed_parse_sql() -> str:
 
 
 STREAM_FEED_PARSE_SQL = _feed_parse_sql()
+
+
+# Keys of the update-mode results, for reading them back.
+LATEST_PRICES_KEYS = ["crypto_id"]
+DAILY_OHLC_KEYS = ["crypto_id", "snapshot_date"]
+HOURLY_COUNTS_KEYS = ["crypto_id", "window_start"]
