@@ -11,13 +11,29 @@ The parameters below are the defaults of the standard reports.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pricevault.functions.calendar import utc_date
+from pricevault.functions.text import roi_from_text, roi_to_text
 from pricevault.operators import history as hist
 from pricevault.operators import market, quality, quotes, reports, runs, scd2
-from pricevault.sources.tables import read_table, work_dir
+from pricevault.plans.backfill import archive_backfill
+from pricevault.plans.daily_load import run_daily_load, seed_store
+from pricevault.plans.replay import replay_fetches
+from pricevault.schemas import FEED_PAGES_SCHEMA, QUOTES_SCHEMA
+from pricevault.sources.archive import parse_archive_lines, read_archive, write_archive
+from pricevault.sources.feed import feed_parse_sql, field_census, page_errors, page_health, parse_pages
+from pricevault.sources.history_store import read_store
+from pricevault.sources.tables import history_or_empty, read_history, read_table, work_dir, write_history
+from pricevault.streaming import history as sh
+from pricevault.streaming import quotes as sq
+from pricevault.streaming.feed import parse_stream
+from pricevault.streaming.quotes import quarantine_split, watermarked_hourly_windows
+from pricevault.streaming.sinks import read_stream, read_upserts
 
 UTC = dt.timezone.utc
 # Batch time of the standard daily load, and the fetch time splitting stored history from the batch.
@@ -207,8 +223,6 @@ def history_repair_job(spark, tables_dir):
     """Repair the stored history into a new table beside it, and read the repaired table back."""
     repaired = scd2.repair(_history(spark, tables_dir))
     path = work_dir(spark, "history-repaired")
-    from pricevault.sources.tables import read_history, write_history
-
     write_history(repaired, path)
     return read_history(spark, path)
 
@@ -322,32 +336,22 @@ def _pages(spark, tables_dir):
 
 
 def feed_parse_job(spark, tables_dir):
-    from pricevault.sources.feed import parse_pages
-
     return parse_pages(_pages(spark, tables_dir))
 
 
 def feed_page_errors_job(spark, tables_dir):
-    from pricevault.sources.feed import page_errors
-
     return page_errors(_pages(spark, tables_dir))
 
 
 def feed_page_health_job(spark, tables_dir):
-    from pricevault.sources.feed import page_health
-
     return page_health(_pages(spark, tables_dir))
 
 
 def feed_field_census_job(spark, tables_dir):
-    from pricevault.sources.feed import field_census
-
     return field_census(_pages(spark, tables_dir))
 
 
 def feed_vs_quotes_gap_job(spark, tables_dir):
-    from pricevault.sources.feed import parse_pages
-
     usd = _pages(spark, tables_dir).filter(F.col("vs_currency") == "usd")
     return market.feed_vs_quotes_gap(parse_pages(usd), _quotes(spark, tables_dir))
 
@@ -357,12 +361,6 @@ def feed_to_archive_job(spark, tables_dir):
 
     Pages that fail (bad status or body) add nothing; they are listed by ``feed_page_errors``.
     """
-    from pyspark.sql import types as T
-
-    from pricevault.functions.calendar import utc_date
-    from pricevault.sources.archive import read_archive, write_archive
-    from pricevault.sources.feed import parse_pages
-
     rows = parse_pages(_pages(spark, tables_dir), keep=("page_id", "fetched_at", "vs_currency"))
     rows = rows.withColumn("snapshot_date", utc_date("fetched_at"))
     path = work_dir(spark, "feed-archive")
@@ -380,11 +378,6 @@ def feed_to_archive_job(spark, tables_dir):
 
 def archive_write_job(spark, tables_dir):
     """Archive every quote row by UTC fetch date, rewrite the first date once more, read it back."""
-    from pyspark.sql import types as T
-
-    from pricevault.functions.calendar import utc_date
-    from pricevault.sources.archive import read_archive, write_archive
-
     raw = _quotes(spark, tables_dir).withColumn("snapshot_date", utc_date("fetched_at"))
     path = work_dir(spark, "archive")
     write_archive(raw, path, extra=("snapshot_id",))
@@ -399,8 +392,6 @@ def archive_write_job(spark, tables_dir):
 
 def archive_scan_job(spark, tables_dir):
     """Typed raw rows of the archive lines; rejected lines go to a quarantine table."""
-    from pricevault.sources.archive import parse_archive_lines
-
     rows, rejects = parse_archive_lines(read_table(spark, tables_dir, "archive_lines"))
     rejects.write.parquet(work_dir(spark, "archive-rejects"))
     return rows.select(
@@ -411,16 +402,12 @@ def archive_scan_job(spark, tables_dir):
 
 
 def archive_backfill_job(spark, tables_dir):
-    from pricevault.plans.backfill import archive_backfill
-
     history, rejects = archive_backfill(read_table(spark, tables_dir, "archive_lines"))
     rejects.write.parquet(work_dir(spark, "archive-rejects"))
     return history
 
 
 def roi_roundtrip_job(spark, tables_dir):
-    from pricevault.functions.text import roi_from_text, roi_to_text
-
     q = _quotes(spark, tables_dir).select("snapshot_id", "id", roi_to_text("roi").alias("roi_text"))
     return q.withColumn("roi_back", roi_from_text("roi_text"))
 
@@ -428,17 +415,11 @@ def roi_roundtrip_job(spark, tables_dir):
 # --- history tables -------------------------------------------------------------------------------
 
 def history_or_empty_job(spark, tables_dir):
-    import os
-
-    from pricevault.sources.tables import history_or_empty
-
     return history_or_empty(spark, os.path.join(tables_dir, "price_history.parquet"))
 
 
 def history_layout_job(spark, tables_dir):
     """Write the stored history with current rows apart and read it back."""
-    from pricevault.sources.tables import read_history, write_history
-
     path = work_dir(spark, "history-layout")
     write_history(_history(spark, tables_dir), path)
     return read_history(spark, path)
@@ -460,8 +441,6 @@ ROI_BACK_SQL = "SELECT snapshot_id, id, roi FROM market_quotes"
 
 def _standard_daily_load(spark, tables_dir):
     """Seed a store with the history of quotes before the split, then load the batch of quotes from it."""
-    from pricevault.plans.daily_load import run_daily_load, seed_store
-
     raw = _quotes(spark, tables_dir)
     before = raw.filter(F.col("fetched_at") < _ts(SPLIT_TS))
     after = raw.filter(F.col("fetched_at") >= _ts(SPLIT_TS))
@@ -481,8 +460,6 @@ def _standard_daily_load(spark, tables_dir):
 
 def daily_load_run_job(spark, tables_dir):
     """One daily load end to end; returns the whole history after the run."""
-    from pricevault.sources.history_store import read_store
-
     root, _ = _standard_daily_load(spark, tables_dir)
     return read_store(spark, f"{root}/store")
 
@@ -498,31 +475,22 @@ def run_counts_job(spark, tables_dir):
 # --- streaming ------------------------------------------------------------------------------------
 
 def _quote_stream(spark, tables_dir):
-    from pricevault.schemas import QUOTES_SCHEMA
-    from pricevault.streaming.sinks import read_stream
-
     return read_stream(spark, tables_dir, QUOTES_SCHEMA, "market_quotes.parquet")
 
 
 def stream_history_job(spark, tables_dir):
-    from pricevault.streaming import history as sh
-
     root = work_dir(spark, "stream-history")
     sh.stream_history(spark, _quote_stream(spark, tables_dir), root)
     return sh.read_history(spark, root)
 
 
 def stream_quote_quarantine_job(spark, tables_dir):
-    from pricevault.streaming.quotes import quarantine_split
-
     root = work_dir(spark, "stream-quarantine")
     quarantine_split(_quote_stream(spark, tables_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoints")
     return spark.read.parquet(f"{root}/quarantine")
 
 
 def _stream_result(spark, tables_dir, name, run, keys):
-    from pricevault.streaming.sinks import read_upserts
-
     root = work_dir(spark, name)
     stream = _quote_stream(spark, tables_dir)
     run(stream, f"{root}/result", f"{root}/checkpoint")
@@ -531,36 +499,24 @@ def _stream_result(spark, tables_dir, name, run, keys):
 
 
 def stream_latest_prices_job(spark, tables_dir):
-    from pricevault.streaming import quotes as sq
-
     return _stream_result(spark, tables_dir, "stream-latest", sq.latest_prices, sq.LATEST_PRICES_KEYS)
 
 
 def stream_daily_ohlc_job(spark, tables_dir):
-    from pricevault.streaming import quotes as sq
-
     return _stream_result(spark, tables_dir, "stream-ohlc", sq.daily_ohlc, sq.DAILY_OHLC_KEYS)
 
 
 def stream_hourly_quote_counts_job(spark, tables_dir):
-    from pricevault.streaming import quotes as sq
-
     return _stream_result(spark, tables_dir, "stream-hourly", sq.hourly_quote_counts, sq.HOURLY_COUNTS_KEYS)
 
 
 def stream_watermarked_windows_job(spark, tables_dir):
-    from pricevault.streaming.quotes import watermarked_hourly_windows
-
     root = work_dir(spark, "stream-windows")
     watermarked_hourly_windows(_quote_stream(spark, tables_dir), f"{root}/windows", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/windows")
 
 
 def stream_feed_parse_job(spark, tables_dir):
-    from pricevault.schemas import FEED_PAGES_SCHEMA
-    from pricevault.streaming.feed import parse_stream
-    from pricevault.streaming.sinks import read_stream
-
     root = work_dir(spark, "stream-feed")
     pages = read_stream(spark, tables_dir, FEED_PAGES_SCHEMA, "feed_pages.parquet")
     parse_stream(pages, f"{root}/rows", f"{root}/errors", f"{root}/checkpoints")
@@ -571,14 +527,10 @@ def stream_feed_parse_job(spark, tables_dir):
 
 def scd2_replay_batches_job(spark, tables_dir):
     """Every fetch merged in turn, a month of fetches per step, into a growing history."""
-    from pricevault.plans.replay import replay_fetches
-
     return replay_fetches(spark, _quotes(spark, tables_dir), step="month")
 
 
 def _feed_to_archive_sql() -> str:
-    from pricevault.sources.feed import feed_parse_sql
-
     parsed = feed_parse_sql(("page_id", "fetched_at", "vs_currency"))
     return f"""SELECT page_id, CAST(timezone('UTC', fetched_at) AS DATE) AS snapshot_date, vs_currency, id, symbol,
        name, current_price, market_cap, market_cap_rank, total_volume, roi, last_updated
