@@ -78,7 +78,7 @@ def run_daily_load(
     if batch_rows == 0:
         return LoadResult(batch_ts, "skip", counts | {"batch_rows": 0})
 
-    current = store.read_store_current(spark, store_root)
+    current = store.read_store_current(spark, store_root, newest)
     merged = scd2.merge_current(current, batch, batch_ts)
     ts = F.lit(batch_ts).cast("timestamp")
     opened = merged.filter(F.col("is_current") & (F.col("effective_date") == ts))

@@ -69,12 +69,16 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
     return df.filter(keep).select(*HISTORY_COLUMNS)
 
 
-def read_store_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows only; partition pruning reads the newest batch's current folder alone."""
+def read_store_current(spark: SparkSession, root: str, newest: int | None = None) -> DataFrame:
+    """Current rows only; partition pruning reads the newest batch's current folder alone.
+
+    ``newest`` is the newest committed batch key when the caller already knows it.
+    """
     df = _raw(spark, root)
     if df is None:
         return empty_history(spark)
-    newest = newest_batch(spark, root)
+    if newest is None:
+        newest = newest_batch(spark, root)
     return df.filter(F.col("is_current") & (F.col("batch") == F.lit(newest))).select(*HISTORY_COLUMNS)
 
 
