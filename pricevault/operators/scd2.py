@@ -24,6 +24,7 @@ from pricevault.functions.calendar import time_bucket
 from pricevault.operators.quotes import project, valid_raw
 from pricevault.operators.sequence import with_next, with_previous
 from pricevault.schemas import HISTORY_COLUMNS, KEY_COLUMNS, QUOTE_COLUMNS, TRACKED_COLUMNS
+from pricevault.sources.tables import reliable_checkpoint
 
 
 def _ts(value: dt.datetime) -> Column:
@@ -178,7 +179,7 @@ def versions_from_quotes(
     starts = seq.filter(~F.col("has_prev") | ~same).drop("has_prev", *["prev_" + c for c in tracked])
     # The end-date pass reads the starts twice (bucket edges and rows). A reliable checkpoint keeps
     # their (key, bucket) partitioning and stops the first pass's shuffle from running again.
-    starts = starts.checkpoint()
+    starts = reliable_checkpoint(starts)
     ended = with_next(starts, keys, order, [time_col], "__vbucket", partitioned=True)
     return ended.select(
         *QUOTE_COLUMNS,

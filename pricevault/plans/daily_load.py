@@ -25,6 +25,7 @@ from pricevault.functions.prices import is_valid_price
 from pricevault.operators import quality, quotes, scd2
 from pricevault.sources import history_store as store
 from pricevault.sources.archive import write_archive
+from pricevault.sources.tables import reliable_checkpoint
 
 
 @dataclass
@@ -73,7 +74,7 @@ def run_daily_load(
         rejected.withColumn("batch_ts", F.lit(batch_ts).cast("timestamp")).write.mode("append").parquet(quarantine_root)
 
     # The batch is small (one row per asset); a reliable checkpoint cuts its lineage for the steps below.
-    batch = quotes.batch_of_latest(raw).checkpoint()
+    batch = reliable_checkpoint(quotes.batch_of_latest(raw))
     batch_rows = quality.enforce_batch_gates(batch, max_duplicate_keys)
     if batch_rows == 0:
         return LoadResult(batch_ts, "skip", counts | {"batch_rows": 0})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.operators import scd2
-from pricevault.sources.tables import empty_history
+from pricevault.sources.tables import empty_history, reliable_checkpoint
 
 
 def replay_fetches(spark: SparkSession, raw: DataFrame, step: str = "week") -> DataFrame:
@@ -26,5 +26,5 @@ def replay_fetches(spark: SparkSession, raw: DataFrame, step: str = "week") -> D
     for s in steps:
         seen = quotes.filter(F.col("__step") <= F.lit(s)).drop("__step")
         fresh = quotes.filter(F.col("__step") == F.lit(s)).drop("__step")
-        history = scd2.refold(history, seen, fresh).checkpoint()
+        history = reliable_checkpoint(scd2.refold(history, seen, fresh))
     return history

@@ -18,24 +18,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's own outputs, under the session's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, registering it with the SparkContext if needed.
 
     On a cluster the folder must be shared storage, so it comes from ``spark.checkpoint.dir`` (or the
-    SparkContext checkpoint folder). Only a local-mode session without one gets a local scratch folder,
-    which is then also registered as its checkpoint folder.
+    SparkContext checkpoint folder). Only a local-mode session without one gets a local scratch folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not base:
-        base = sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         base = tempfile.mkdtemp(prefix="pricevault-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for a job's own outputs, inside the session's shared checkpoint folder."""
+    return f"{checkpoint_base(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder (cuts lineage; survives lost executors)."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint()
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
