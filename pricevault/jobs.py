@@ -290,7 +290,11 @@ def scd2_merge_job(spark, tables_dir):
 
 
 def scd2_initial_job(spark, tables_dir):
-    return scd2.initial_load(quotes.batch_of_latest(_quotes(spark, tables_dir)), BATCH_TS)
+    """First load into an absent history table: the table is created by the write, then read back."""
+    initial = scd2.initial_load(quotes.batch_of_latest(_quotes(spark, tables_dir)), BATCH_TS)
+    path = work_dir(spark, "history-initial")
+    write_history(initial, path)
+    return read_history(spark, path)
 
 
 def scd2_open_job(spark, tables_dir):
@@ -359,9 +363,12 @@ def feed_vs_quotes_gap_job(spark, tables_dir):
 def feed_to_archive_job(spark, tables_dir):
     """Parse every listing page and archive its asset rows by snapshot date; read the archive back.
 
-    Pages that fail (bad status or body) add nothing; they are listed by ``feed_page_errors``.
+    Pages that fail (bad status or body) add nothing; they are written, with their reason, to a
+    failed-pages table.
     """
-    rows = parse_pages(_pages(spark, tables_dir), keep=("page_id", "fetched_at", "vs_currency"))
+    pages = _pages(spark, tables_dir)
+    page_errors(pages).write.parquet(work_dir(spark, "feed-page-errors"))
+    rows = parse_pages(pages, keep=("page_id", "fetched_at", "vs_currency"))
     rows = rows.withColumn("snapshot_date", utc_date("fetched_at"))
     path = work_dir(spark, "feed-archive")
     write_archive(rows, path, extra=("page_id", "vs_currency"))
