@@ -109,3 +109,17 @@ def commit_batch(
         .parquet(path)
     )
     return path
+
+
+def compact_store(spark: SparkSession, root: str, new_root: str) -> str | None:
+    """Rewrite the whole history at ``root`` as one batch folder under ``new_root``.
+
+    The new folder keeps the newest batch key, so later loads see the same replay guard. ``root`` is
+    only read; the caller switches to ``new_root`` once this returns. Returns the new folder, or None
+    for an empty store.
+    """
+    newest = newest_batch(spark, root)
+    if newest is None:
+        return None
+    ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
+    return commit_batch(read_store(spark, root), new_root, ts)

@@ -92,6 +92,17 @@ def test_daily_load_commits_counts_and_guards(spark):
         run_daily_load(spark, _raw_batch(spark, 2, [("a", 9.0)]), st, dt.datetime(2025, 3, 2, 12, tzinfo=UTC))
 
 
+def test_compacted_store_reads_the_same(spark):
+    root = _scratch()
+    st = f"{root}/store"
+    run_daily_load(spark, _raw_batch(spark, 1, [("a", 1.0), ("b", 2.0)]), st, dt.datetime(2025, 3, 2, tzinfo=UTC))
+    run_daily_load(spark, _raw_batch(spark, 2, [("a", 1.5), ("c", 3.0)]), st, dt.datetime(2025, 3, 3, tzinfo=UTC))
+    store.compact_store(spark, st, f"{root}/compact")
+    assert _rows(store.read_store(spark, f"{root}/compact")) == _rows(store.read_store(spark, st))
+    assert store.newest_batch(spark, f"{root}/compact") == store.newest_batch(spark, st)
+    assert store.committed_batches(spark, f"{root}/compact").count() == 1
+
+
 def test_failed_gate_leaves_history_readable(spark):
     st = f"{_scratch()}/store"
     seed_store(scd2.backfill(_raw_batch(spark, 1, [("a", 1.0)])), st, dt.datetime(2025, 3, 1, 12, tzinfo=UTC))
