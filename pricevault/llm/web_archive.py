@@ -27,7 +27,6 @@ DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", SKIPPABLE, 0)
 SAMPLE_BYTES = 1 << 20
 DICTIONARY_BYTES = 16 << 10
-ARCHIVE_BYTES = 32 << 20
 FEED_BYTES = 64 << 10
 
 
@@ -125,15 +124,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100) -> None:
 
     Null html is an empty payload. Of equal payloads of ``least_bytes`` or more the smallest page id is the
     response and all others revisit it. Rows that repeat this id are responses, too. A null id is the largest.
+    Each partition of the shuffle by payload becomes one archive.
     """
     rows = pages.select(id_or_last("page_id").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     long_rows = rows.filter(F.octet_length("payload") >= least_bytes)
     shared = long_rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     rows = rows.join(shared, "digest", "left").withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    archives = max(-(-total // ARCHIVE_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
-    packed = rows.drop("first").repartition(archives, "page_id", "digest").mapInArrow(_compress, "frame binary")
+    packed = rows.drop("first").mapInArrow(_compress, "frame binary")
     packed.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME.decode("latin-1")).text(path)
 
 
