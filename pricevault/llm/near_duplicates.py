@@ -2,7 +2,8 @@
 
 Two sets can only be similar enough if they share an element among the first few of each, in any order that
 all sets use. Candidates must pass this test under several orders: the first finds them, the others are
-applied when their sets meet, and only then is the similarity computed. All orders put elements that a large
+applied when their sets meet, and only then is the similarity computed. Before sets are fetched at all, pairs
+that merely share a passage are ruled out by small bitmaps that bound how much two sets can share. All orders put elements that a large
 part of the corpus has last, by a count sketch of fixed size, so common passages hardly ever bring texts together.
 
 Equal sets are one node from the start. Where many different sets share an element, each is held against a
@@ -58,6 +59,28 @@ def _digests(text: np.ndarray, key: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return sizes, np.where(sizes > 0, np.maximum(whole, 1), 0).astype(np.int64)
 
 
+def _bitmaps(key: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, which residues of its hashes occur an odd number of times; one or two bits an element."""
+    out, at = [], 0
+    for n in sizes.tolist():
+        bits = max(64, 1 << n.bit_length())
+        places = (key[at : at + n] & np.uint64(bits - 1)).astype(np.int64)
+        out.append(np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes())
+        at += n
+    return out
+
+
+def _most_shared(a: bytes, n_a: int, b: bytes, n_b: int) -> int:
+    """The most elements that two sets can share: each differing bit stands for one that they don't."""
+    if len(a) < len(b):
+        a, b = b, a
+    x, bits = int.from_bytes(a, "little"), 8 * len(a)
+    while bits > 8 * len(b):  # halving a bitmap gives the one with half the residues
+        bits //= 2
+        x = (x >> bits) ^ (x & ((1 << bits) - 1))
+    return (n_a + n_b - (x ^ int.from_bytes(b, "little")).bit_count()) // 2
+
+
 def _ranks(key: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
     """Places of shingles in one of the orders that all sets use."""
     return (common[(key >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (arrays.mix(key ^ SALTS[order]) >> np.uint64(8))
@@ -69,23 +92,23 @@ def _prefix_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each document (``doc_id``, ``text_key``, ``n``, ``node``), and rows that count common shingles (``bin``, ``n``)."""
+    """A row for each document (``doc_id``, ``text_key``, ``n``, ``node``, ``bitmap``), and rows that count common shingles (``bin``, ``n``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        names = ["doc_id", "text_key", "n", "node", "bin"]
+        names = ["doc_id", "text_key", "n", "node", "bitmap", "bin"]
         for batch in batches:
             for part in arrays.slices(batch, "text"):
                 text, key = shingle_sets(part["text"], size)
                 counts += np.bincount((key >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
                 n, node = _digests(text, key, len(part))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(n), pa.array(node), pa.nulls(len(n), pa.int32())], names)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(n), pa.array(node), pa.array(_bitmaps(key, n), pa.binary()), pa.nulls(len(n), pa.int32())], names)
         often = np.flatnonzero(counts > 8 + 4 * counts.mean())
         none = pa.nulls(len(often), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[often]), none, pa.array(often.astype(np.int32))], names)
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[often]), none, pa.nulls(len(often), pa.binary()), pa.array(often.astype(np.int32))], names)
 
     keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return reliable_checkpoint(keyed.mapInArrow(run, "doc_id long, text_key long, n long, node long, bin int"))
+    return reliable_checkpoint(keyed.mapInArrow(run, "doc_id long, text_key long, n long, node long, bitmap binary, bin int"))
 
 
 def _common(described: DataFrame) -> np.ndarray:
@@ -149,6 +172,23 @@ def _candidates(docs: DataFrame, common: np.ndarray, size: int, percent: int, sh
     return reliable_checkpoint(found)
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose sizes and bitmaps allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for x, n, y, m in zip(*(batch[c].to_pylist() for c in ("x", "n", "y", "m"))):
+                shared = _most_shared(x, n, y, m)
+                kept.append(100 * shared >= percent * (n + m - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    sized = pairs.join(nodes.select(F.col("node").alias("a"), "n"), "a").join(nodes.select(F.col("node").alias("b"), F.col("n").alias("m")), "b")
+    sized = sized.filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))  # before the wider bitmaps travel
+    mapped = sized.join(nodes.select(F.col("node").alias("a"), F.col("bitmap").alias("x")), "a").join(nodes.select(F.col("node").alias("b"), F.col("bitmap").alias("y")), "b")
+    return reliable_checkpoint(mapped.select("a", "b", "x", "n", "y", "m").mapInArrow(run, "a long, b long"))
+
+
 def _node_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The shingle hashes of every node in ``pairs``, read from one of its documents."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -200,7 +240,8 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     described = _describe(docs, size)
     common = _common(described)
     found = _candidates(docs, common, size, percent, shard_count(docs))
-    pairs = reliable_checkpoint(found.filter("key is null").select("a", "b").distinct())
+    nodes = reliable_checkpoint(described.filter("bin is null").dropDuplicates(["node"]).select("node", "n", "bitmap"))
+    pairs = _plausible(found.filter("key is null").select("a", "b").distinct(), nodes, percent)
     links = reliable_checkpoint(_verified(pairs, _node_sets(docs, described, pairs, size), common, percent))
     components = reliable_checkpoint(connected_components(links))
 
@@ -208,10 +249,10 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     crowds = found.filter("key is not null").select(F.col("a").alias("node"), "key")
     placed = crowds.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    placed = reliable_checkpoint(placed.join(open_keys, "key", "left_semi").join(described.select("node", "n").distinct(), "node"))
+    placed = reliable_checkpoint(placed.join(open_keys, "key", "left_semi").join(nodes.select("node", "n"), "node"))
     one, two = (placed.select("key", F.col("node").alias(n), F.col("component").alias(f"{n}_in"), F.col("n").alias(f"{n}_n")) for n in "ab")
     apart = (F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    rest = reliable_checkpoint(one.join(two, "key").filter(apart).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+    rest = _plausible(one.join(two, "key").filter(apart).select("a", "b").distinct(), nodes, percent).join(pairs, ["a", "b"], "left_anti")
     if not rest.isEmpty():
         more = _verified(rest, _node_sets(docs, described, rest, size), common, percent)
         components = reliable_checkpoint(connected_components(links.union(more)))
