@@ -15,13 +15,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def valid_price_filter(price) -> Column:
+    """The condition of :func:`is_valid_price` for filters, which Spark can push into the scan."""
+    p = _col(price)
+    return p.isNotNull() & ~F.isnan(p) & (p > F.lit(0.0)) & (p < F.lit(float("inf")))
+
+
 def is_valid_price(price) -> Column:
     """True when the price is non-null, not NaN, not infinite and > 0; never null."""
-    p = _col(price)
-    return F.coalesce(
-        p.isNotNull() & ~F.isnan(p) & (p > F.lit(0.0)) & (p < F.lit(float("inf"))),
-        F.lit(False),
-    )
+    return F.coalesce(valid_price_filter(price), F.lit(False))
 
 
 def rejection_reason(price) -> Column:

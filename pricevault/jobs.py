@@ -33,7 +33,7 @@ from pricevault.streaming import history as sh
 from pricevault.streaming import quotes as sq
 from pricevault.streaming.feed import parse_stream
 from pricevault.streaming.quotes import quarantine_split, watermarked_hourly_windows
-from pricevault.streaming.sinks import read_stream, read_upserts
+from pricevault.streaming.sinks import read_table_stream, read_upserts
 
 UTC = dt.timezone.utc
 # Batch time of the standard daily load, and the fetch time splitting stored history from the batch.
@@ -482,7 +482,7 @@ def run_counts_job(spark, tables_dir):
 # --- streaming ------------------------------------------------------------------------------------
 
 def _quote_stream(spark, tables_dir):
-    return read_stream(spark, tables_dir, QUOTES_SCHEMA, "market_quotes.parquet")
+    return read_table_stream(spark, tables_dir, "market_quotes", QUOTES_SCHEMA)
 
 
 def stream_history_job(spark, tables_dir):
@@ -525,7 +525,7 @@ def stream_watermarked_windows_job(spark, tables_dir):
 
 def stream_feed_parse_job(spark, tables_dir):
     root = work_dir(spark, "stream-feed")
-    pages = read_stream(spark, tables_dir, FEED_PAGES_SCHEMA, "feed_pages.parquet")
+    pages = read_table_stream(spark, tables_dir, "feed_pages", FEED_PAGES_SCHEMA)
     parse_stream(pages, f"{root}/rows", f"{root}/errors", f"{root}/checkpoints")
     return spark.read.parquet(f"{root}/rows").select(
         "page_id", "fetched_at", "id", "current_price", "market_cap", "last_updated"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricevault.functions.calendar import hours_between, time_bucket
@@ -46,13 +46,13 @@ def top_movers(changes: DataFrame, n: int = 10) -> DataFrame:
     Each side is a distributed top-k (``orderBy().limit()``), so only ``n`` rows per task move.
     """
     c = changes.filter(F.col("pct_change").isNotNull()).select("crypto_id", "pct_change")
-    gain = c.orderBy(F.col("pct_change").desc(), "crypto_id").limit(n).withColumn("direction", F.lit("gain"))
-    loss = c.orderBy(F.col("pct_change").asc(), "crypto_id").limit(n).withColumn("direction", F.lit("loss"))
-    both = gain.unionByName(loss)
-    w = Window.partitionBy("direction").orderBy(
-        F.when(F.col("direction") == "gain", -F.col("pct_change")).otherwise(F.col("pct_change")), "crypto_id"
-    )
-    return both.select("direction", F.row_number().over(w).cast("int").alias("rank"), "crypto_id", "pct_change")
+
+    def side(direction: str, order: Column) -> DataFrame:
+        best = c.orderBy(order, "crypto_id").limit(n).withColumn("direction", F.lit(direction))
+        rank = F.row_number().over(Window.partitionBy("direction").orderBy(order, "crypto_id")).cast("int")
+        return best.select("direction", rank.alias("rank"), "crypto_id", "pct_change")
+
+    return side("gain", F.col("pct_change").desc()).unionByName(side("loss", F.col("pct_change").asc()))
 
 
 def version_durations(history: DataFrame) -> DataFrame:

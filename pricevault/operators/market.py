@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricevault.functions.calendar import hours_between, utc_date
-from pricevault.functions.prices import is_valid_price
+from pricevault.functions.prices import valid_price_filter
 from pricevault.operators.quotes import valid_raw
 
 
@@ -92,14 +92,8 @@ def price_volatility(changes: DataFrame) -> DataFrame:
 def market_dominance(closes: DataFrame) -> DataFrame:
     """Each asset's share of the day's total market cap, over closes with a market cap."""
     c = closes.filter(F.col("market_cap").isNotNull())
-    by_day = Window.partitionBy("snapshot_date")
-    total = F.sum("market_cap").over(by_day)
-    return c.select(
-        "crypto_id",
-        "snapshot_date",
-        "market_cap",
-        total.alias("day_total"),
-    ).withColumn(
+    totals = c.groupBy("snapshot_date").agg(F.sum("market_cap").alias("day_total"))
+    return c.join(totals, "snapshot_date").select("crypto_id", "snapshot_date", "market_cap", "day_total").withColumn(
         "share_pct",
         F.when(F.col("day_total") != 0, F.lit(100.0) * F.col("market_cap") / F.col("day_total")),
     )
@@ -185,7 +179,7 @@ def approx_price_quantiles(raw: DataFrame, accuracy: int = 100_000) -> DataFrame
     ``percentile_approx`` keeps a bounded summary per id, merged map-side; groups smaller than
     ``accuracy`` are answered exactly.
     """
-    q = raw.filter(is_valid_price("current_price")).dropDuplicates(["snapshot_id", "id"])
+    q = raw.filter(valid_price_filter("current_price")).dropDuplicates(["snapshot_id", "id"])
     pct = F.percentile_approx("current_price", [0.05, 0.5, 0.95], accuracy)
     return (
         q.groupBy(F.col("id").alias("crypto_id"))
@@ -336,7 +330,7 @@ def feed_vs_quotes_gap(page_rows: DataFrame, raw: DataFrame) -> DataFrame:
     ``page_rows`` are parsed rows of the pages to compare (e.g. the usd pages).
     """
     page = (
-        page_rows.filter(is_valid_price("current_price"))
+        page_rows.filter(valid_price_filter("current_price"))
         .groupBy("id")
         .agg(F.max_by(F.struct("current_price", "fetched_at"), F.struct("fetched_at", "page_id")).alias("p"))
     )

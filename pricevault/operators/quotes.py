@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.calendar import utc_date
-from pricevault.functions.prices import is_valid_price, rejection_reason
+from pricevault.functions.prices import is_valid_price, valid_price_filter, rejection_reason
 from pricevault.schemas import QUOTE_COLUMNS
 
 # Raw column -> quote column for the eight kept columns.
@@ -42,7 +42,7 @@ def stamp(quotes: DataFrame, batch_ts: dt.datetime, column: str = "effective_dat
 
 def valid(df: DataFrame, price: str = "price_usd") -> DataFrame:
     """Rows whose price is present, finite and above zero."""
-    return df.filter(is_valid_price(price))
+    return df.filter(valid_price_filter(price))
 
 
 def rejected(df: DataFrame, price: str = "price_usd") -> DataFrame:
@@ -52,7 +52,7 @@ def rejected(df: DataFrame, price: str = "price_usd") -> DataFrame:
 
 def valid_raw(raw: DataFrame) -> DataFrame:
     """Raw rows with a usable ``current_price``."""
-    return raw.filter(is_valid_price("current_price"))
+    return raw.filter(valid_price_filter("current_price"))
 
 
 def distinct_deliveries(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricevault.functions.calendar import seconds_between, utc_date
-from pricevault.functions.prices import is_valid_price
+from pricevault.functions.prices import valid_price_filter
 from pricevault.operators.sequence import with_position, with_prior_max
 
 
@@ -93,7 +93,7 @@ def load_decisions(spark: SparkSession, raw: DataFrame, first_day: dt.date, last
     """Per UTC day of a calendar: distinct valid quotes fetched that day, those fetched before it,
     and the load action: 'skip' (nothing to load), 'initial' (no history yet) or 'merge'."""
     per_day = (
-        raw.filter(is_valid_price("current_price"))
+        raw.filter(valid_price_filter("current_price"))
         .select("snapshot_id", "id", utc_date("fetched_at").alias("batch_date"))
         .dropDuplicates(["snapshot_id", "id"])
         .groupBy("batch_date")

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricevault.sources.tables import reliable_checkpoint
+
 _BUCKET = "__bucket"
 _EDGE = "__edge"
 _HAS = "__has"
@@ -134,9 +136,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
     The rows are range-partitioned and sorted; each row's id from ``monotonically_increasing_id``
     keeps its place within its partition. The per-partition row counts (one row per partition, so a
-    proven-small broadcast) give each partition's offset.
+    proven-small broadcast) give each partition's offset. Offsets and rows come from one checkpoint:
+    a sort that runs twice may cut its partitions differently each time.
     """
-    sorted_df = (
+    sorted_df = reliable_checkpoint(
         df.orderBy(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from pricevault.functions.prices import is_valid_price
 from pricevault.operators import quality, quotes, scd2
 from pricevault.sources import history_store as store
 from pricevault.sources.archive import write_archive
-from pricevault.sources.tables import reliable_checkpoint
+from pricevault.sources.tables import _is_missing_path, reliable_checkpoint
 
 
 @dataclass
@@ -37,6 +38,17 @@ class LoadResult:
     counts: dict = field(default_factory=dict)
 
 
+def _has_batch(spark: SparkSession, path: str, batch_ts: dt.datetime) -> bool:
+    """Whether the quarantine at ``path`` holds rows of this batch."""
+    try:
+        stored = spark.read.schema("batch_ts timestamp").parquet(path)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return False
+        raise
+    return not stored.filter(F.col("batch_ts") == F.lit(batch_ts).cast("timestamp")).isEmpty()
+
+
 def run_daily_load(
     spark: SparkSession,
     raw: DataFrame,
@@ -57,6 +69,19 @@ def run_daily_load(
             return LoadResult(batch_ts, "replay")
         raise store.LateBatchError(f"batch {batch_ts} is older than the newest committed batch; rebuild")
 
+    # The batch is small (one row per asset); a reliable checkpoint cuts its lineage for the steps below.
+    batch = reliable_checkpoint(quotes.batch_of_latest(raw))
+    batch_rows = quality.enforce_batch_gates(batch, max_duplicate_keys)
+    if batch_rows:
+        current = store.read_store_current(spark, store_root, newest)
+        merged = scd2.merge_current(current, batch, batch_ts)
+        ts = F.lit(batch_ts).cast("timestamp")
+        opened = merged.filter(F.col("is_current") & (F.col("effective_date") == ts))
+        stored_at_ts = store.read_store(spark, store_root).filter(F.col("effective_date") == ts)
+        if not opened.join(stored_at_ts, ["crypto_id", "effective_date"], "left_semi").isEmpty():
+            raise quality.GateError("the new versions repeat a stored (crypto_id, effective_date)")
+
+    # every check has passed: from here on the load writes
     raw_obs = Observation("raw")
     observed = raw.observe(
         raw_obs,
@@ -71,22 +96,13 @@ def run_daily_load(
 
     if quarantine_root is not None:
         rejected = quotes.rejected(quotes.project(raw, keep=("snapshot_id",)))
-        rejected.withColumn("batch_ts", F.lit(batch_ts).cast("timestamp")).write.mode("append").parquet(quarantine_root)
+        rejected = rejected.withColumn("batch_ts", F.lit(batch_ts).cast("timestamp"))
+        if not _has_batch(spark, quarantine_root, batch_ts):  # a rerun finds its rows there
+            rejected.write.mode("append").parquet(quarantine_root)
 
-    # The batch is small (one row per asset); a reliable checkpoint cuts its lineage for the steps below.
-    batch = reliable_checkpoint(quotes.batch_of_latest(raw))
-    batch_rows = quality.enforce_batch_gates(batch, max_duplicate_keys)
     if batch_rows == 0:
         return LoadResult(batch_ts, "skip", counts | {"batch_rows": 0})
 
-    current = store.read_store_current(spark, store_root, newest)
-    merged = scd2.merge_current(current, batch, batch_ts)
-    ts = F.lit(batch_ts).cast("timestamp")
-    opened = merged.filter(F.col("is_current") & (F.col("effective_date") == ts))
-    stored_at_ts = store.read_store(spark, store_root).filter(F.col("effective_date") == ts)
-    if not opened.join(stored_at_ts, ["crypto_id", "effective_date"], "left_semi").isEmpty():
-        raise quality.GateError("the new versions repeat a stored (crypto_id, effective_date)")
-
     write_obs = Observation("write")
     closed_before = store.read_store_closed(spark, store_root).count()
     store.commit_batch(

@@ -10,6 +10,7 @@ failed run leaves the previous state readable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,8 @@ from pricevault.sources.tables import _is_missing_path, empty_history
 
 _STORE_SCHEMA = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
 
+_COMMIT_SCHEMA = "batch long, attempt string"
+
 
 class LateBatchError(ValueError):
     """The batch time is older than the newest committed batch: rebuild instead of merging."""
@@ -34,13 +37,24 @@ def batch_key(batch_ts: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def _raw(spark: SparkSession, root: str) -> DataFrame | None:
+def _commits(spark: SparkSession, root: str) -> dict[int, str]:
+    """The attempt that was committed for each batch: one small row for each load."""
     try:
-        return spark.read.schema(_STORE_SCHEMA).parquet(root)
+        rows = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/commits").collect()
     except AnalysisException as err:
         if _is_missing_path(err):
-            return None
+            return {}
         raise
+    return {r["batch"]: r["attempt"] for r in sorted(rows, reverse=True)}
+
+
+def _raw(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of committed attempts only, so a load that stopped while writing leaves nothing to read."""
+    base = root.rstrip("/")
+    paths = [f"{base}/batch={b}/attempt={a}" for b, a in _commits(spark, root).items()]
+    if not paths:
+        return None
+    return spark.read.schema(_STORE_SCHEMA).option("basePath", base).parquet(*paths)
 
 
 def newest_batch(spark: SparkSession, root: str) -> int | None:
@@ -93,12 +107,19 @@ def read_store_closed(spark: SparkSession, root: str) -> DataFrame:
 def commit_batch(
     rows: DataFrame, root: str, batch_ts: dt.datetime, observation: Observation | None = None, *metrics: Column
 ) -> str:
-    """Write a batch's closed and current rows as a new batch folder; returns the folder.
+    """Write a batch's closed and current rows into a new folder, then publish it; returns the folder.
+
+    Readers see the batch once its row in the commit table is written, which is the last step. A load that
+    stops earlier leaves an attempt that nobody reads, and the next one writes an attempt of its own.
 
     ``observation`` with ``metrics`` is attached above the range exchange, where every written row
     passes exactly once (the range partitioner's sampling pass runs below it).
     """
-    path = f"{root.rstrip('/')}/batch={batch_key(batch_ts)}"
+    base, key, attempt = root.rstrip("/"), batch_key(batch_ts), uuid.uuid4().hex
+    spark = rows.sparkSession
+    if key in _commits(spark, root):
+        raise ValueError(f"batch {batch_ts} is committed already")
+    path = f"{base}/batch={key}/attempt={attempt}"
     prepared = rows.select(*HISTORY_COLUMNS).repartitionByRange("is_current", "crypto_id", "effective_date")
     if observation is not None:
         prepared = prepared.observe(observation, *metrics)
@@ -108,6 +129,7 @@ def commit_batch(
         .partitionBy("is_current")
         .parquet(path)
     )
+    spark.createDataFrame([(key, attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/commits")
     return path
 
 

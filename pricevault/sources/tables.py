@@ -65,11 +65,16 @@ def history_or_empty(spark: SparkSession, path: str) -> DataFrame:
     failure is raised so that a first load never silently replaces real history.
     """
     try:
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
         df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return empty_history(spark)
         raise
+    # the flag may come from folder names, which are read as text unless a schema is given
+    wrong = [f.name for f in HISTORY_SCHEMA.fields if f.name not in stored or (f.name != "is_current" and stored[f.name] != f.dataType)]
+    if wrong:
+        raise ValueError(f"{path} is not a history table: {', '.join(wrong)} missing or of another type")
     return df.select(*HISTORY_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.functions.calendar import utc_date
-from pricevault.functions.prices import is_valid_price
+from pricevault.functions.prices import is_valid_price, valid_price_filter
 from pricevault.operators import quotes
 from pricevault.streaming.sinks import run_to_end, write_epoch
 
@@ -19,7 +19,7 @@ def quarantine_split(quotes_stream: DataFrame, clean_path: str, quarantine_path:
     exactly-once across restarts.
     """
     projected = quotes.project(quotes_stream, keep=("snapshot_id",))
-    clean = projected.filter(is_valid_price("price_usd"))
+    clean = projected.filter(valid_price_filter("price_usd"))
     rejected = quotes.rejected(projected)
     run_to_end(clean.writeStream.format("parquet").option("path", clean_path)
                .option("checkpointLocation", f"{checkpoint_root}/clean"))
@@ -43,7 +43,7 @@ def latest_prices(quotes_stream: DataFrame, result_root: str, checkpoint: str) -
     """Keep each asset's latest valid quote; a late row wins only if it is later in (fetched_at,
     snapshot_id). The state holds one row per asset."""
     agg = (
-        quotes_stream.filter(is_valid_price("current_price"))
+        quotes_stream.filter(valid_price_filter("current_price"))
         .groupBy(F.col("id").alias("crypto_id"))
         .agg(
             F.max_by(
@@ -61,7 +61,7 @@ def latest_prices(quotes_stream: DataFrame, result_root: str, checkpoint: str) -
 def daily_ohlc(quotes_stream: DataFrame, result_root: str, checkpoint: str) -> None:
     """Daily open/high/low/close per asset; repeated deliveries count once across micro-batches
     (streaming de-duplication on (snapshot_id, id)), late rows count in their own day."""
-    q = quotes_stream.filter(is_valid_price("current_price")).dropDuplicates(["snapshot_id", "id"])
+    q = quotes_stream.filter(valid_price_filter("current_price")).dropDuplicates(["snapshot_id", "id"])
     order = F.struct("fetched_at", "snapshot_id")
     agg = q.groupBy(F.col("id").alias("crypto_id"), utc_date("fetched_at").alias("snapshot_date")).agg(
         F.min_by("current_price", order).alias("open"),
