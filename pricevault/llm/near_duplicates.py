@@ -26,7 +26,7 @@ from pricevault.llm.exchange import PACKED, pack, unpack
 from pricevault.llm.frames import id_or_last, id_or_null, shard_count
 from pricevault.sources.tables import read_table, reliable_checkpoint
 
-SKETCH_BITS = 20
+SKETCH_BITS = 24
 CROWD = 6
 SALTS = [np.uint64(s) for s in (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)]
 
@@ -95,17 +95,17 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     """A row for each document (``doc_id``, ``text_key``, ``n``, ``node``, ``bitmap``), and rows that count common shingles (``bin``, ``n``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         names = ["doc_id", "text_key", "n", "node", "bitmap", "bin"]
         for batch in batches:
             for part in arrays.slices(batch, "text"):
                 text, key = shingle_sets(part["text"], size)
-                counts += np.bincount((key >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
+                np.add.at(counts, (key >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
                 n, node = _digests(text, key, len(part))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(n), pa.array(node), pa.array(_bitmaps(key, n), pa.binary()), pa.nulls(len(n), pa.int32())], names)
         often = np.flatnonzero(counts > 8 + 4 * counts.mean())
         none = pa.nulls(len(often), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[often]), none, pa.nulls(len(often), pa.binary()), pa.array(often.astype(np.int32))], names)
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[often].astype(np.int64)), none, pa.nulls(len(often), pa.binary()), pa.array(often.astype(np.int32))], names)
 
     keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     return reliable_checkpoint(keyed.mapInArrow(run, "doc_id long, text_key long, n long, node long, bitmap binary, bin int"))
