@@ -6,8 +6,8 @@ applied when their sets meet, and only then is the similarity computed. Before s
 that merely share a passage are ruled out by small bitmaps that bound how much two sets can share. All orders put elements that a large
 part of the corpus has last, by a count sketch of fixed size, so common passages hardly ever bring texts together.
 
-Equal sets are one node from the start. Where many different sets share an element, each is held against a
-few neighbours first; this joins families of copies without listing all their pairs. What is then still in
+Equal sets are one node from the start. Where many different sets share an element, each is held against
+the least of them first; this joins families of copies without listing all their pairs. What is then still in
 different components is compared pair by pair, so no link that matters is lost.
 """
 
@@ -122,7 +122,7 @@ def _common(described: DataFrame) -> np.ndarray:
 
 
 def _pairs_in_shard(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (a, b) of nodes that share a key, all of them in small groups; and all (node, key) of crowded groups."""
+    """Pairs (a, b) of nodes that share a key, all of them in small groups, those with the least node in crowded ones; and all (node, key) of the latter."""
     order = np.lexsort((node, key))
     node, key = node[order], key[order]
     fresh = np.ones(len(key), bool)
@@ -131,13 +131,13 @@ def _pairs_in_shard(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
     sizes = np.diff(np.append(starts, len(key)))
     first = np.repeat(starts, sizes)
+    crowded = np.repeat(sizes > CROWD, sizes)
     pairs = [np.stack([node[first], node])]
     for k in range(1, CROWD):
-        same = np.flatnonzero(key[k:] == key[:-k])
+        same = np.flatnonzero((key[k:] == key[:-k]) & ~crowded[k:])
         pairs.append(np.stack([node[same], node[same + k]]))
     a, b = np.concatenate(pairs, axis=1)
     both = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
-    crowded = np.repeat(sizes > CROWD, sizes)
     return both[:, 0], both[:, 1], node[crowded], key[crowded]
 
 
