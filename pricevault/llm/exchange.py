@@ -25,8 +25,8 @@ def pack(shards: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> list[pa.Ar
     ]
 
 
-def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Owners and keys of all packed pairs in a table."""
+def unpack(table: pa.Table, kind: np.dtype | type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and keys of all packed pairs in a table; ``kind`` is the type that the keys were packed with."""
     owners, _ = joined(table["owners"], np.int64)
     counts, _ = joined(table["counts"], np.int32)
-    return np.repeat(owners, counts), joined(table["keys"], np.uint64)[0]
+    return np.repeat(owners, counts), joined(table["keys"], kind)[0]

@@ -7,8 +7,9 @@ that merely share a passage are ruled out by small bitmaps that bound how much t
 part of the corpus has last, by a count sketch of fixed size, so common passages hardly ever bring texts together.
 
 Equal sets are one node from the start. Where many different sets share an element, each is held against
-the least of them first; this joins families of copies without listing all their pairs. What is then still in
-different components is compared pair by pair, so no link that matters is lost.
+their hub first, the set with the most such elements: in a family of copies that is one near the original, which
+links to almost all. What is then still in different components is compared pair by pair, if the places of the
+shared element leave room for enough others behind it. So no link that matters is lost, and no family lists all its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pricevault.sources.tables import read_table, reliable_checkpoint
 
 SKETCH_BITS = 24
 CROWD = 6
+ELEMENT = np.dtype([("key", np.uint64), ("place", np.uint8)])  # place: thousandths of the set that come before, at most 255
 SALTS = [np.uint64(s) for s in (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)]
 
 
@@ -121,28 +123,27 @@ def _common(described: DataFrame) -> np.ndarray:
     return table
 
 
-def _pairs_in_shard(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (a, b) of nodes that share a key, all of them in small groups, those with the least node in crowded ones; and all (node, key) of the latter."""
-    order = np.lexsort((node, key))
-    node, key = node[order], key[order]
+def _pairs_in_shard(node: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (a, b) of nodes that share a key in small groups, and (node, element) of the crowded ones."""
+    order = np.lexsort((node, element["key"]))
+    node, element = node[order], element[order]
+    key = element["key"].copy()
     fresh = np.ones(len(key), bool)
     fresh[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-    node, key = node[fresh], key[fresh]
+    node, element, key = node[fresh], element[fresh], key[fresh]
     starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
     sizes = np.diff(np.append(starts, len(key)))
-    first = np.repeat(starts, sizes)
     crowded = np.repeat(sizes > CROWD, sizes)
-    pairs = [np.stack([node[first], node])]
+    pairs = [np.empty((2, 0), np.int64)]
     for k in range(1, CROWD):
         same = np.flatnonzero((key[k:] == key[:-k]) & ~crowded[k:])
         pairs.append(np.stack([node[same], node[same + k]]))
-    a, b = np.concatenate(pairs, axis=1)
-    both = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
-    return both[:, 0], both[:, 1], node[crowded], key[crowded]
+    both = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return both[0], both[1], node[crowded], element[crowded]
 
 
 def _candidates(docs: DataFrame, common: np.ndarray, size: int, percent: int, shards: int) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) that share a first element, and (``a``, ``key``) rows of crowded elements."""
+    """Pairs of nodes (``a``, ``b``) that share a first element, and (``a``, ``key``, ``place``) rows of crowded elements."""
     table = docs.sparkSession.sparkContext.broadcast(common)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,21 +158,32 @@ def _candidates(docs: DataFrame, common: np.ndarray, size: int, percent: int, sh
                 once = np.zeros(len(part), bool)
                 once[np.unique(node, return_index=True)[1]] = True  # equal sets speak once
                 first = (place < _prefix_size(n, percent)[text]) & once[text]
-                key = key[first]
-                yield pa.RecordBatch.from_arrays(pack((key & np.uint64(0x7FFFFFFF)).astype(np.int64) % shards, node[text[first]], key), ["shard", "owners", "counts", "keys"])
+                element = np.empty(int(first.sum()), ELEMENT)
+                element["key"] = key[first]
+                element["place"] = np.minimum(1000 * place[first] // n[text[first]], 255)
+                yield pa.RecordBatch.from_arrays(pack((key[first] & np.uint64(0x7FFFFFFF)).astype(np.int64) % shards, node[text[first]], element), ["shard", "owners", "counts", "keys"])
 
     def meet(table: pa.Table) -> pa.Table:
-        a, b, node, key = _pairs_in_shard(*unpack(table))
-        empty = lambda n: pa.nulls(n, pa.int64())
+        a, b, node, element = _pairs_in_shard(*unpack(table, ELEMENT))
+        names = ["a", "b", "key", "place"]
+        none = lambda like, kind: pa.nulls(len(like), kind)
         return pa.concat_tables([
-            pa.table([pa.array(a), pa.array(b), empty(len(a))], ["a", "b", "key"]),
-            pa.table([pa.array(node), empty(len(node)), pa.array(key.view(np.int64))], ["a", "b", "key"]),
+            pa.table([pa.array(a), pa.array(b), none(a, pa.int64()), none(a, pa.int32())], names),
+            pa.table([pa.array(node), none(node, pa.int64()), pa.array(element["key"].astype(np.int64)), pa.array(element["place"].astype(np.int32))], names),
         ])
 
-    found = docs.select("text").mapInArrow(ask, PACKED).groupBy("shard").applyInArrow(meet, "a long, b long, key long")
+    found = docs.select("text").mapInArrow(ask, PACKED).groupBy("shard").applyInArrow(meet, "a long, b long, key long, place int")
     return reliable_checkpoint(found)
 
 
+def _hub_pairs(crowds: DataFrame) -> DataFrame:
+    """Each node of a crowded element with the one among them that has the most crowded elements."""
+    scored = crowds.join(crowds.groupBy("node").agg(F.count("*").alias("score")), "node")
+    hubs = scored.groupBy("key").agg(F.max(F.struct("score", "node"))["node"].alias("hub"))
+    ends = F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
+    return crowds.join(hubs, "key").filter("node != hub").select(*ends)
+
+
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose sizes and bitmaps allow the similarity."""
 
@@ -241,18 +253,21 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     common = _common(described)
     found = _candidates(docs, common, size, percent, shard_count(docs))
     nodes = reliable_checkpoint(described.filter("bin is null").dropDuplicates(["node"]).select("node", "n", "bitmap"))
-    pairs = _plausible(found.filter("key is null").select("a", "b").distinct(), nodes, percent)
+    crowds = found.filter("key is not null").select(F.col("a").alias("node"), "key", "place")
+    pairs = _plausible(found.filter("key is null").select("a", "b").union(_hub_pairs(crowds)).distinct(), nodes, percent)
     links = reliable_checkpoint(_verified(pairs, _node_sets(docs, described, pairs, size), common, percent))
     components = reliable_checkpoint(connected_components(links))
 
     # crowded elements whose nodes are still in different components: compare those pairs as well
-    crowds = found.filter("key is not null").select(F.col("a").alias("node"), "key")
     placed = crowds.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
     placed = reliable_checkpoint(placed.join(open_keys, "key", "left_semi").join(nodes.select("node", "n"), "node"))
-    one, two = (placed.select("key", F.col("node").alias(n), F.col("component").alias(f"{n}_in"), F.col("n").alias(f"{n}_n")) for n in "ab")
-    apart = (F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    rest = _plausible(one.join(two, "key").filter(apart).select("a", "b").distinct(), nodes, percent).join(pairs, ["a", "b"], "left_anti")
+    # similar sets have all they share at or behind their first common element: as much must be left there in both
+    one, two = (placed.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("node", "component", "n", "place"))) for n in "ab")
+    needed = 1000 * percent * (F.col("a_n") + F.col("b_n"))
+    room = F.least(*((1000 - F.col(f"{n}_place")) * F.col(f"{n}_n") for n in "ab")) * (100 + percent)
+    apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & (room >= needed)
+    rest = _plausible(one.join(two, "key").filter(apart).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), nodes, percent).join(pairs, ["a", "b"], "left_anti")
     if not rest.isEmpty():
         more = _verified(rest, _node_sets(docs, described, rest, size), common, percent)
         components = reliable_checkpoint(connected_components(links.union(more)))
