@@ -28,6 +28,7 @@ from pricevault.llm.frames import id_or_last, id_or_null, shard_count
 from pricevault.sources.tables import read_table, reliable_checkpoint
 
 SKETCH_BITS = 24
+FILTER_BITS = 26
 CROWD = 6
 ELEMENT = np.dtype([("key", np.uint64), ("place", np.uint8)])  # place: thousandths of the set that come before, at most 255
 SALTS = [np.uint64(s) for s in (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)]
@@ -201,11 +202,25 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return reliable_checkpoint(mapped.select("a", "b", "x", "n", "y", "m").mapInArrow(run, "a long, b long"))
 
 
+def _likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` is in ``ids``, and a few others, without moving any text.
+
+    The ids are marked in a bit table of fixed size (8 MB), which is broadcast. More ids than it can tell apart let
+    more other rows through.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)) + 1
+    place = F.bitmap_bit_position("_bit")
+    marks = ids.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, 1)), 16, 10).cast("long")
+    hashed = docs.withColumn("_bit", bit).withColumn("_bucket", F.bitmap_bucket_number("_bit"))
+    return hashed.join(F.broadcast(marks), "_bucket").filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _node_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The shingle hashes of every node in ``pairs``, read from one of its documents."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     speakers = described.filter("bin is null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
-    texts = docs.join(speakers.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = _likely_rows(docs, speakers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
