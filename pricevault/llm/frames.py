@@ -22,3 +22,11 @@ def shard_count(docs: DataFrame, column: str = "text", mb: int = 16) -> int:
     """Shards such that each gets about ``mb`` MB of text, and no fewer than the session's shuffle partitions."""
     total = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // (mb << 20)))
+
+
+def in_few_tasks(stored: DataFrame, each: int = 100_000) -> DataFrame:
+    """A stored table of short rows, dealt to one task for about ``each`` rows, and to 8 at least.
+
+    Later shuffles then write few files for few rows, however many partitions the session has.
+    """
+    return stored.coalesce(max(8, -(-stored.count() // each)))

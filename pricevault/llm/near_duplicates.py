@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pricevault.llm import arrays
 from pricevault.llm.components import connected_components
 from pricevault.llm.exchange import PACKED, pack, unpack
-from pricevault.llm.frames import id_or_last, id_or_null, shard_count
+from pricevault.llm.frames import id_or_last, id_or_null, in_few_tasks, shard_count
 from pricevault.sources.tables import read_table, reliable_checkpoint
 
 SKETCH_BITS = 24
@@ -174,7 +174,7 @@ def _candidates(docs: DataFrame, common: np.ndarray, size: int, percent: int, sh
         ])
 
     found = docs.select("text").mapInArrow(ask, PACKED).groupBy("shard").applyInArrow(meet, "a long, b long, key long, place int")
-    return reliable_checkpoint(found)
+    return in_few_tasks(reliable_checkpoint(found))
 
 
 def _hub_pairs(crowds: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     sized = pairs.join(nodes.select(F.col("node").alias("a"), "n"), "a").join(nodes.select(F.col("node").alias("b"), F.col("n").alias("m")), "b")
     sized = sized.filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))  # before the wider bitmaps travel
     mapped = sized.join(nodes.select(F.col("node").alias("a"), F.col("bitmap").alias("x")), "a").join(nodes.select(F.col("node").alias("b"), F.col("bitmap").alias("y")), "b")
-    return reliable_checkpoint(mapped.select("a", "b", "x", "n", "y", "m").mapInArrow(run, "a long, b long"))
+    return in_few_tasks(reliable_checkpoint(mapped.select("a", "b", "x", "n", "y", "m").mapInArrow(run, "a long, b long")))
 
 
 def _likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -267,16 +267,17 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     described = _describe(docs, size)
     common = _common(described)
     found = _candidates(docs, common, size, percent, shard_count(docs))
-    nodes = reliable_checkpoint(described.filter("bin is null").dropDuplicates(["node"]).select("node", "n", "bitmap"))
+    nodes = in_few_tasks(described.filter("bin is null"), 10_000).dropDuplicates(["node"]).select("node", "n", "bitmap")
+    nodes = in_few_tasks(reliable_checkpoint(nodes), 10_000)
     crowds = found.filter("key is not null").select(F.col("a").alias("node"), "key", "place")
     pairs = _plausible(found.filter("key is null").select("a", "b").union(_hub_pairs(crowds)).distinct(), nodes, percent)
     links = reliable_checkpoint(_verified(pairs, _node_sets(docs, described, pairs, size), common, percent))
-    components = reliable_checkpoint(connected_components(links))
+    components = in_few_tasks(reliable_checkpoint(connected_components(links)))
 
     # crowded elements whose nodes are still in different components: compare those pairs as well
     placed = crowds.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    placed = reliable_checkpoint(placed.join(open_keys, "key", "left_semi").join(nodes.select("node", "n"), "node"))
+    placed = in_few_tasks(reliable_checkpoint(placed.join(open_keys, "key", "left_semi").join(nodes.select("node", "n"), "node")))
     # similar sets have all they share at or behind their first common element: as much must be left there in both
     one, two = (placed.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("node", "component", "n", "place"))) for n in "ab")
     needed = 1000 * percent * (F.col("a_n") + F.col("b_n"))
@@ -285,7 +286,8 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     rest = _plausible(one.join(two, "key").filter(apart).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), nodes, percent).join(pairs, ["a", "b"], "left_anti")
     if not rest.isEmpty():
         more = _verified(rest, _node_sets(docs, described, rest, size), common, percent)
-        components = reliable_checkpoint(connected_components(links.union(more)))
+        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = reliable_checkpoint(connected_components(joined.union(more)))
 
     members = described.filter("bin is null").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = reliable_checkpoint(members)
