@@ -23,6 +23,7 @@ from pricevault.operators import history as hist
 from pricevault.operators import market, quality, quotes, reports, runs, scd2
 from pricevault.plans.backfill import archive_backfill
 from pricevault.plans.daily_load import run_daily_load, seed_store
+from pricevault.plans.gated_loads import load_fetches, load_pages
 from pricevault.plans.replay import replay_fetches
 from pricevault.schemas import FEED_PAGES_SCHEMA, QUOTES_SCHEMA
 from pricevault.sources.archive import parse_archive_lines, read_archive, write_archive
@@ -231,6 +232,14 @@ def _repaired(spark, tables_dir):
     return scd2.repair(_history(spark, tables_dir))
 
 
+def top_ten_index_daily_job(spark, tables_dir):
+    return hist.largest_assets_index(_repaired(spark, tables_dir))
+
+
+def price_spikes_job(spark, tables_dir):
+    return market.price_spikes(scd2.distinct_valid_quotes(_quotes(spark, tables_dir)))
+
+
 def history_as_of_job(spark, tables_dir):
     return hist.as_of(_repaired(spark, tables_dir), AS_OF_TS)
 
@@ -381,6 +390,12 @@ def feed_to_archive_job(spark, tables_dir):
     )
 
 
+def feed_to_history_job(spark, tables_dir):
+    """Archive, gate and merge every page quoted in dollars; returns the history after all of them."""
+    pages = _pages(spark, tables_dir).filter(F.col("vs_currency") == "usd")
+    return load_pages(spark, pages, work_dir(spark, "feed-history"))
+
+
 # --- CSV archive ----------------------------------------------------------------------------------
 
 def archive_write_job(spark, tables_dir):
@@ -446,6 +461,11 @@ ROI_BACK_SQL = "SELECT snapshot_id, id, roi FROM market_quotes"
 
 # --- daily load -----------------------------------------------------------------------------------
 
+def fetch_load_log_job(spark, tables_dir):
+    """Load every fetch behind its gates; returns what each load did."""
+    return load_fetches(_quotes(spark, tables_dir), work_dir(spark, "fetch-history"))
+
+
 def _standard_daily_load(spark, tables_dir):
     """Seed a store with the history of quotes before the split, then load the batch of quotes from it."""
     raw = _quotes(spark, tables_dir)

@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import hours_between, time_bucket
+from pricevault.functions.calendar import hours_between, time_bucket, utc_date
+from pricevault.functions.prices import valid_price_filter
 from pricevault.operators.sequence import with_previous
 
 
@@ -205,3 +206,32 @@ SELECT change_date, coalesce(versions_opened, 0) AS versions_opened, coalesce(ne
        coalesce(versions_closed, 0) AS versions_closed
 FROM O FULL JOIN C USING (change_date)
 """)
+
+
+def largest_assets_index(history: DataFrame, members: int = 10) -> DataFrame:
+    """Daily index of the largest assets by market cap, chained from 100 on the first date.
+
+    A date's members are the ``members`` assets with the largest cap on the date before that still have a cap.
+    An asset's cap on a date is that of its latest version started by then; null, non-finite and non-positive
+    caps count as none. All windows hold one row per asset and day, or per day.
+    """
+    day_end = history.groupBy("crypto_id", utc_date("effective_date").alias("day")).agg(F.max_by("market_cap", "effective_date").alias("cap"))
+    span = history.agg(F.min(utc_date("effective_date")).alias("first"), F.max(utc_date("effective_date")).alias("last"))
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.partitionBy("crypto_id").orderBy("day")), 1), span.select("last").scalar())
+    caps = day_end.withColumn("until", until).filter(valid_price_filter("cap"))
+    caps = caps.select("crypto_id", "cap", F.explode(F.sequence("day", "until")).alias("day"))
+
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.col("cap").desc(), "crypto_id"))
+    largest = caps.withColumn("place", place).filter(F.col("place") <= members)
+    before = largest.select("crypto_id", F.date_add("day", 1).alias("day"), F.col("cap").alias("cap_before"))
+    moves = before.join(caps, ["crypto_id", "day"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("members"), (100 * (F.sum("cap") / F.sum("cap_before") - 1)).alias("change_pct")
+    )
+    days = span.filter(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("day"))
+    growth = F.coalesce(1 + F.col("change_pct") / 100, F.lit(1.0))
+    return days.join(moves, "day", "left").select(
+        F.col("day").alias("snapshot_date"),
+        F.coalesce("members", F.lit(0)).alias("members"),
+        "change_pct",
+        (100 * F.product(growth).over(Window.orderBy("day"))).alias("index_level"),
+    )

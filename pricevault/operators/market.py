@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import hours_between, utc_date
+from pricevault.functions.calendar import hours_between, time_bucket, utc_date
 from pricevault.functions.prices import valid_price_filter
 from pricevault.operators.quotes import valid_raw
+from pricevault.operators.sequence import with_next, with_previous
+from pricevault.sources.tables import reliable_checkpoint
 
 
 def _order():
@@ -102,14 +104,18 @@ def market_dominance(closes: DataFrame) -> DataFrame:
 def quote_coverage(raw: DataFrame) -> DataFrame:
     """Per id: rows, distinct fetches, distinct UTC days, first/last fetch and share of all rows."""
     total = raw.select(F.count(F.lit(1))).scalar()
+    # a row per fetch first: two distinct counts over the raw rows would triple them before the shuffle
+    per_fetch = raw.groupBy(F.col("id").alias("crypto_id"), "snapshot_id", utc_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
+    )
     return (
-        raw.groupBy(F.col("id").alias("crypto_id"))
+        per_fetch.groupBy("crypto_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("n").alias("rows"),
             F.count_distinct("snapshot_id").alias("fetches"),
-            F.count_distinct(utc_date("fetched_at")).alias("days"),
-            F.min("fetched_at").alias("first_fetch"),
-            F.max("fetched_at").alias("last_fetch"),
+            F.count_distinct("day").alias("days"),
+            F.min("first").alias("first_fetch"),
+            F.max("last").alias("last_fetch"),
         )
         .withColumn("share", F.col("rows") / total)
     )
@@ -188,6 +194,33 @@ def approx_price_quantiles(raw: DataFrame, accuracy: int = 100_000) -> DataFrame
     )
 
 
+def price_spikes(quotes: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Quotes whose price is over ``factor`` times, or under one ``factor``-th of, both neighbours' prices.
+
+    ``quotes``: distinct valid quotes (see :func:`~pricevault.operators.scd2.distinct_valid_quotes`). An
+    asset's first and last quote are never spikes.
+    """
+    order = [F.col("effective_date"), F.col("snapshot_id")]
+    narrow = quotes.select("snapshot_id", "crypto_id", "effective_date", "price_usd", time_bucket("effective_date").alias("_minute"))
+    before = reliable_checkpoint(with_previous(narrow, ["crypto_id"], order, ["price_usd"], "_minute"))
+    both = with_next(before, ["crypto_id"], order, ["price_usd"], "_minute", partitioned=True)
+    price, near = F.col("price_usd"), (F.col("prev_price_usd"), F.col("next_price_usd"))
+    spike = (price > factor * F.greatest(*near)) | (price < F.least(*near) / factor)
+    return both.filter(F.col("has_prev") & F.col("has_next") & spike).select(
+        "snapshot_id", "crypto_id", F.col("effective_date").alias("fetched_at"), "price_usd",
+        near[0].alias("previous_price"), near[1].alias("next_price"),
+    )
+
+
+PRICE_SPIKES_SQL = """
+WITH q AS (SELECT DISTINCT snapshot_id, id, fetched_at, current_price AS p FROM market_quotes
+           WHERE current_price > 0 AND isfinite(current_price)),
+n AS (SELECT *, lag(p) OVER w AS a, lead(p) OVER w AS b FROM q WINDOW w AS (PARTITION BY id ORDER BY fetched_at, snapshot_id))
+SELECT snapshot_id, id AS crypto_id, fetched_at, p AS price_usd, a AS previous_price, b AS next_price
+FROM n WHERE (p > 10 * a AND p > 10 * b) OR (p < a / 10 AND p < b / 10)
+"""
+
+
 def snapshot_dedupe(raw: DataFrame) -> DataFrame:
     """One row per (snapshot_id, id) with the delivery's values and its number of copies."""
     return raw.groupBy("snapshot_id", "id").agg(

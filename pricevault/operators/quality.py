@@ -33,17 +33,25 @@ def fetch_gates(raw: DataFrame, max_duplicate_keys: int = 0) -> DataFrame:
 
     ``dup_violations`` = distinct ids repeated in the fetch, ``dup_passed`` = that count is at most
     ``max_duplicate_keys`` (1 reproduces the original lenient gate); ``price_violations`` = rows with
-    an unusable price, ``price_passed`` = none.
+    an unusable price, ``price_passed`` = none. ``load_ts`` is the earliest fetch time, ``delivered_rows`` counts all rows.
     """
     per_key = raw.groupBy("snapshot_id", "id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~is_valid_price("current_price")).alias("bad"),
+        F.min("fetched_at").alias("first"),
     )
     return (
         per_key.groupBy("snapshot_id")
-        .agg(F.count_if(F.col("n") > 1).alias("dup_violations"), F.sum("bad").alias("price_violations"))
+        .agg(
+            F.count_if(F.col("n") > 1).alias("dup_violations"),
+            F.sum("bad").alias("price_violations"),
+            F.min("first").alias("load_ts"),
+            F.sum("n").alias("delivered_rows"),
+        )
         .select(
             "snapshot_id",
+            "load_ts",
+            "delivered_rows",
             "dup_violations",
             (F.col("dup_violations") <= F.lit(max_duplicate_keys)).alias("dup_passed"),
             "price_violations",

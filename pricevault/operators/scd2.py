@@ -169,6 +169,18 @@ def versions_from_quotes(
     values differ (null-safely) from the previous quote's; it ends where the next version starts.
     Windows run per key and ``bucket_seconds`` of time, so a busy key is spread over many tasks.
     """
+    return end_versions(version_starts(quotes, time_col, order, keys, tracked, bucket_seconds), time_col, order, keys)
+
+
+def version_starts(
+    quotes: DataFrame,
+    time_col: str = "effective_date",
+    order: Sequence[Column] | None = None,
+    keys: Sequence[str] = KEY_COLUMNS,
+    tracked: Sequence[str] = TRACKED_COLUMNS,
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """The quotes that start a version; ``has_prev`` is false for the first of a key."""
     order = list(order) if order is not None else [F.col(time_col)]
     # One bucket column for both passes, so the second pass reuses the first one's partitioning.
     bucketed = quotes.withColumn("__vbucket", time_bucket(time_col, bucket_seconds))
@@ -176,10 +188,20 @@ def versions_from_quotes(
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
-    starts = seq.filter(~F.col("has_prev") | ~same).drop("has_prev", *["prev_" + c for c in tracked])
+    starts = seq.filter(~F.col("has_prev") | ~same).drop(*["prev_" + c for c in tracked])
     # The end-date pass reads the starts twice (bucket edges and rows). A reliable checkpoint keeps
     # their (key, bucket) partitioning and stops the first pass's shuffle from running again.
-    starts = reliable_checkpoint(starts)
+    return reliable_checkpoint(starts)
+
+
+def end_versions(
+    starts: DataFrame,
+    time_col: str = "effective_date",
+    order: Sequence[Column] | None = None,
+    keys: Sequence[str] = KEY_COLUMNS,
+) -> DataFrame:
+    """Versions from the result of :func:`version_starts`: each ends where the next one starts."""
+    order = list(order) if order is not None else [F.col(time_col)]
     ended = with_next(starts, keys, order, [time_col], "__vbucket", partitioned=True)
     return ended.select(
         *QUOTE_COLUMNS,

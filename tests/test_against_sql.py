@@ -14,6 +14,7 @@ CASES = [
     (jobs.quotes_rejected_job, quotes.QUOTES_REJECTED_SQL),
     (jobs.quote_rejection_reasons_job, quotes.REJECTION_REASONS_SQL),
     (jobs.snapshot_dedupe_job, market.SNAPSHOT_DEDUPE_SQL),
+    (jobs.price_spikes_job, market.PRICE_SPIKES_SQL),
     (jobs.daily_last_quote_job, market.DAILY_CLOSE_SQL),
     (jobs.daily_ohlc_job, market.DAILY_OHLC_SQL),
     (jobs.daily_price_change_job, market.DAILY_PRICE_CHANGE_SQL),
