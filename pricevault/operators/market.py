@@ -19,28 +19,22 @@ from pricevault.sources.tables import reliable_checkpoint
 
 
 def _order():
-    """Quote order within an asset: fetch time, then fetch id."""
-    return F.struct("fetched_at", "snapshot_id")
+    """Quote order within an asset: fetch time, then fetch id.
+
+    One number instead of a struct, so that ``min_by`` and ``max_by`` aggregate by hash and need no sort.
+    """
+    time = F.coalesce(F.unix_micros("fetched_at"), F.lit(0)).cast("decimal(18,0)")
+    fetch = F.coalesce("snapshot_id", F.lit(-(2**63))).cast("decimal(19,0)")
+    return (time * F.lit(2 * 10**18).cast("decimal(19,0)") * 10 + fetch).cast("decimal(38,0)")
 
 
 def daily_last_quote(raw: DataFrame) -> DataFrame:
     """Per id and UTC day of fetch: the last valid quote (greatest fetched_at, then snapshot_id)."""
-    last = F.max_by(
-        F.struct("fetched_at", "snapshot_id", "current_price", "market_cap", "total_volume"), _order()
-    ).alias("q")
+    last = {"snapshot_id": "snapshot_id", "price_usd": "current_price", "market_cap": "market_cap", "total_volume": "total_volume"}
     return (
         valid_raw(raw)
         .groupBy(F.col("id").alias("crypto_id"), utc_date("fetched_at").alias("snapshot_date"))
-        .agg(last)
-        .select(
-            "crypto_id",
-            "snapshot_date",
-            "q.fetched_at",
-            "q.snapshot_id",
-            F.col("q.current_price").alias("price_usd"),
-            "q.market_cap",
-            "q.total_volume",
-        )
+        .agg(F.max("fetched_at").alias("fetched_at"), *[F.max_by(c, _order()).alias(name) for name, c in last.items()])
     )
 
 

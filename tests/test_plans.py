@@ -58,3 +58,9 @@ def test_current_rows_prune_the_closed_partition(spark, sf_small, tmp_path):
     write_history(jobs.history_current_job(spark, sf_small).unionByName(jobs.scd2_backfill_job(spark, sf_small)), str(tmp_path / "h"))
     plan = read_current(spark, str(tmp_path / "h"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(is_current" in plan and "is_current#" in plan
+
+
+def test_opening_and_closing_quotes_need_no_sort(spark, sf_small):
+    for job in (jobs.daily_ohlc_job, jobs.daily_last_quote_job):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
