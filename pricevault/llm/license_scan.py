@@ -1,8 +1,8 @@
 """Find license notices with ordered signature rules.
 
 A rule is a regular expression over the text's words (lower case, single spaces), tried only where its
-keyword occurs. One automaton finds all keywords of all rules in a single pass, so texts without any cost
-next to nothing. Where detections overlap, the rule that comes first wins, and a detection inside a stronger
+keyword, the longest text that all its matches contain, occurs. One automaton finds all keywords of all rules in
+a single pass, so texts without any cost next to nothing. SPDX notices give the licenses that they name. Where detections overlap, the rule that comes first wins, and a detection inside a stronger
 one is dropped: "GNU Lesser General Public License 2.1" is one license, not three.
 """
 
@@ -25,50 +25,52 @@ from pricevault.sources.tables import read_table
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 VERSION = r"(?: license)?(?: version| v)? "
-# Certain to uncertain: (label, keyword, pattern, certainty). "{v}" stands for each version in VERSIONS.
+# Certain to uncertain: (label, pattern, certainty). "{v}" stands for each version in VERSIONS.
 RULES = [
-    ("spdx", "spdx", r"spdx license identifier \S+", 1.0),
-    ("agpl-{v}", "affero", r"(?:gnu )?affero general public license" + VERSION + "{v}", 1.0),
-    ("lgpl-{v}", "lesser", r"(?:gnu )?(?:lesser|library) general public license" + VERSION + "{v}", 1.0),
-    ("gpl-{v}", "general public", r"(?:gnu )?general public license" + VERSION + "{v}", 1.0),
-    ("gpl-{v}", "gpl", r"a?l?gpl(?: version| v)? ?v?{v}", 0.9),
-    ("cc-by-nc-sa-{v}", "cc by", r"cc by nc sa {v}", 1.0),
-    ("cc-by-nc-nd-{v}", "cc by", r"cc by nc nd {v}", 1.0),
-    ("cc-by-nc-{v}", "cc by", r"cc by nc {v}", 1.0),
-    ("cc-by-sa-{v}", "cc by", r"cc by sa {v}", 1.0),
-    ("cc-by-nd-{v}", "cc by", r"cc by nd {v}", 1.0),
-    ("cc-by-{v}", "cc by", r"cc by {v}", 1.0),
-    ("cc-by-nc-sa-{v}", "creative", r"creative commons attribution non ?commercial share ?alike {v}", 1.0),
-    ("cc-by-nc-{v}", "creative", r"creative commons attribution non ?commercial {v}", 1.0),
-    ("cc-by-sa-{v}", "creative", r"creative commons attribution share ?alike {v}", 1.0),
-    ("cc-by-{v}", "creative", r"creative commons attribution {v}", 1.0),
-    ("apache-{v}", "apache", r"apache(?: software)?" + VERSION + "{v}", 1.0),
-    ("mpl-{v}", "mozilla", r"mozilla public" + VERSION + "{v}", 1.0),
-    ("epl-{v}", "eclipse", r"eclipse public" + VERSION + "{v}", 1.0),
-    ("eupl-{v}", "european", r"european union public" + VERSION + "{v}", 1.0),
-    ("gfdl-{v}", "documentation", r"gnu free documentation" + VERSION + "{v}", 1.0),
-    ("boost-{v}", "boost", r"boost software" + VERSION + "{v}", 1.0),
-    ("artistic-{v}", "artistic", r"artistic" + VERSION + "{v}", 0.9),
-    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", "permission", r"permission to use copy modify and or distribute this software", 1.0),
-    ("bsd-3-clause", "neither", r"neither the name of .{0,80}? nor the names of its contributors may be used", 1.0),
-    ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms with or without modification", 0.9),
-    ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?", 1.0),
-    ("cc-by-nc", "cc by", r"cc by nc", 0.9),
-    ("cc-by-sa", "cc by", r"cc by sa", 0.9),
-    ("cc-by-nd", "cc by", r"cc by nd", 0.9),
-    ("creative-commons", "creative", r"creative commons(?: attribution)?(?: license)?", 0.7),
-    ("agpl", "affero", r"(?:gnu )?affero general public license", 0.9),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public license", 0.9),
-    ("gpl", "general public", r"(?:gnu )?general public license", 0.8),
-    ("mit", "mit", r"(?:under the |the )?(?:mit|expat) license", 0.9),
-    ("bsd", "bsd", r"(?:[234] clause )?bsd(?: style)? license", 0.9),
-    ("apache", "apache", r"apache(?: software)? license", 0.8),
-    ("unlicense", "released into", r"released into the public domain", 0.9),
-    ("public-domain", "public domain", r"(?:in|to) the public domain", 0.6),
-    ("as-is", "as is", r"provided as is without (?:any )?warranty", 0.5),
-    ("reserved", "reserved", r"(?:copyright (?:c )?\d{4}.{0,60}? )?all rights reserved", 0.7),
-    ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d", 0.4),
+    ("agpl-{v}", r"(?:gnu )?affero general public license" + VERSION + "{v}", 1.0),
+    ("lgpl-{v}", r"(?:gnu )?(?:lesser|library) general public license" + VERSION + "{v}", 1.0),
+    ("gpl-{v}", r"(?:gnu )?general public license" + VERSION + "{v}", 1.0),
+    ("agpl-{v}", r"agpl(?: version| v)? ?v?{v}", 0.9),
+    ("lgpl-{v}", r"lgpl(?: version| v)? ?v?{v}", 0.9),
+    ("gpl-{v}", r"gpl(?: version| v)? ?v?{v}", 0.9),
+    ("cc-by-nc-sa-{v}", r"cc by nc sa {v}", 1.0),
+    ("cc-by-nc-nd-{v}", r"cc by nc nd {v}", 1.0),
+    ("cc-by-nc-{v}", r"cc by nc {v}", 1.0),
+    ("cc-by-sa-{v}", r"cc by sa {v}", 1.0),
+    ("cc-by-nd-{v}", r"cc by nd {v}", 1.0),
+    ("cc-by-{v}", r"cc by {v}", 1.0),
+    ("cc-by-nc-sa-{v}", r"creative commons attribution non ?commercial share ?alike {v}", 1.0),
+    ("cc-by-nc-{v}", r"creative commons attribution non ?commercial {v}", 1.0),
+    ("cc-by-sa-{v}", r"creative commons attribution share ?alike {v}", 1.0),
+    ("cc-by-{v}", r"creative commons attribution {v}", 1.0),
+    ("apache-{v}", r"apache(?: software)?" + VERSION + "{v}", 1.0),
+    ("mpl-{v}", r"mozilla public" + VERSION + "{v}", 1.0),
+    ("epl-{v}", r"eclipse public" + VERSION + "{v}", 1.0),
+    ("eupl-{v}", r"european union public" + VERSION + "{v}", 1.0),
+    ("gfdl-{v}", r"gnu free documentation" + VERSION + "{v}", 1.0),
+    ("boost-{v}", r"boost software" + VERSION + "{v}", 1.0),
+    ("artistic-{v}", r"artistic" + VERSION + "{v}", 0.9),
+    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
+    ("isc", r"permission to use copy modify and or distribute this software", 1.0),
+    ("bsd-3-clause", r"neither the name of .{0,80}? nor the names of its contributors may be used", 1.0),
+    ("bsd-2-clause", r"redistribution and use in source and binary forms with or without modification", 0.9),
+    ("cc0", r"cc0(?: 1 0)?(?: universal)?", 1.0),
+    ("cc-by-nc", r"cc by nc", 0.9),
+    ("cc-by-sa", r"cc by sa", 0.9),
+    ("cc-by-nd", r"cc by nd", 0.9),
+    ("creative-commons", r"creative commons(?: attribution)?(?: license)?", 0.7),
+    ("agpl", r"(?:gnu )?affero general public license", 0.9),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license", 0.9),
+    ("gpl", r"(?:gnu )?general public license", 0.8),
+    ("mit", r"(?:under the |the )?(?:mit|expat) license", 0.9),
+    ("bsd", r"(?:[234] clause )?bsd(?: style)? license", 0.9),
+    ("apache", r"apache(?: software)? license", 0.8),
+    ("unlicense", r"released into the public domain", 0.9),
+    ("public-domain", r"(?:in|to) the public domain", 0.6),
+    ("as-is", r"provided as is without (?:any )?warranty", 0.5),
+    ("reserved", r"(?:copyright (?:c )?\d{4}.{0,60}? )?all rights reserved", 0.7),
+    ("copyright", r"copyright (?:c )?(?:19|20)\d\d", 0.4),
+    ("spdx", r"spdx license identifier", 0.4),
 ]
 VERSIONS = ("1 0", "1 1", "1 2", "1 3", "2 0", "2 1", "2 5", "3 0", "4 0", "1", "2", "3")
 
@@ -84,13 +86,22 @@ class Rule:
     certainty: float
 
 
+def _keyword(pattern: str) -> str:
+    """The longest text that every match of a pattern contains."""
+    before = None
+    while before != pattern:
+        before, pattern = pattern, re.sub(r"\((?:\?:)?[^()]*\)\??", "\0", pattern)
+    return max(re.split(r"\0|(?:\\.|\[[^]]*\]|\.)(?:[?*+]|\{[\d,]+\}\??)?|.[?*+]", pattern), key=len)
+
+
 @cache
 def rules() -> list[Rule]:
     """All rules in order, one for each version of a versioned license."""
     out = []
-    for label, keyword, pattern, certainty in RULES:
+    for label, pattern, certainty in RULES:
         for v in VERSIONS if "{v}" in label else ("",):
-            out.append(Rule(len(out), label.replace("{v}", v.replace(" ", ".")), keyword, re.compile(rf"(?<= )(?:{pattern.replace('{v}', v)})(?= )"), certainty))
+            signature = pattern.replace("{v}", v)
+            out.append(Rule(len(out), label.replace("{v}", v.replace(" ", ".")), _keyword(signature), re.compile(rf"(?<= )(?:{signature})(?= )"), certainty))
     return out
 
 
@@ -106,6 +117,26 @@ def _keywords() -> ahocorasick.Automaton:
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+_SPDX = re.compile(r"(?<![a-z0-9])spdx[- ]license[- ]identifier[\"'` \t]*[:=][\"'`( \t]*", re.I)
+_SPDX_ID = re.compile(r"([a-z0-9][a-z0-9.+:-]*)(?:[ \t)]+(or|and|with)[ \t(]+)?", re.I)
+
+
+def _named_by_spdx(text: str, line: str) -> list[tuple[int, int, Rule]]:
+    """The licenses that SPDX notices name, by their place in ``line``; the first takes in the notice's own words."""
+    starts = [m.end() for m in re.finditer(" ", line)]
+    word = lambda place: len(text[:place].encode().translate(_WORD_BYTES).split())
+    out = []
+    for notice in _SPDX.finditer(text):
+        start, at, joint = notice.start(), notice.end(), "or"
+        while joint and (m := _SPDX_ID.match(text, at)):
+            name = re.sub(r"(?:-only|-or-later|\+)$", "", m[1].lower().rstrip(".:-"))
+            if joint.lower() != "with" and name not in ("none", "noassertion"):  # "with" adds an exception, not a license
+                out.append((starts[word(start)], starts[word(m.end(1))] - 1, Rule(-1, name, "", _SPDX, 1.0)))
+            start = at = m.end()
+            joint = m[2]
+    return out
+
+
 def scan(text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, Rule]]]:
     """Number of words, base phrases by first word, and the detections that stand: (from word, to word, rule)."""
     words = text.encode().translate(_WORD_BYTES).split()
@@ -114,7 +145,7 @@ def scan(text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, Ru
     if not found:
         return len(words), [], []
     base = sorted((line.count(" ", 0, m.start()), label) for phrase, label in BASE_PHRASES.items() if phrase in found for m in re.finditer(f"(?= {phrase} )", line))
-    kept: list[tuple[int, int, Rule]] = []
+    kept = _named_by_spdx(text, line) if "spdx license identifier" in found else []
     for rule in rules():
         if rule.keyword in found:
             for m in rule.pattern.finditer(line):

@@ -129,6 +129,21 @@ def test_licenses():
     assert (n_words, base) == (7, [(0, "cc-by"), (2, "cc-by"), (4, "reserved")])
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("# SPDX-License-Identifier: Apache-2.0", {"apache-2.0"}),
+    ("SPDX-License-Identifier: GPL-2.0-only\nint x;", {"gpl-2.0"}),
+    ("é SPDX-License-Identifier: (MIT OR LGPL-2.1+) AND GPL-2.0 WITH Classpath-exception-2.0 */", {"mit", "lgpl-2.1", "gpl-2.0"}),
+    ("SPDX-License-Identifier is a tag", {"spdx"}),
+    ("LGPL-2.1", {"lgpl-2.1"}),
+    ("AGPL 3", {"agpl-3"}),
+    ("LGPLv3 or GPL v2", {"lgpl-3", "gpl-2"}),
+    ("GNU Library General Public License version 2", {"lgpl-2"}),
+    ("GNU Library General Public License", {"lgpl"}),
+])
+def test_notices_give_the_license_they_name(text, labels):
+    assert {r.label for _, _, r in license_scan.scan(text)[2]} == labels
+
+
 def test_license_rows(docs, rows, empty):
     assert license_scan.find_licenses(docs).count() == len(rows) and license_scan.find_licenses(empty).count() == 0
 
