@@ -24,55 +24,168 @@ from pricevault.sources.tables import read_table
 # Phrases that are always reported, wherever their words stand side by side.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-VERSION = r"(?: license)?(?: version| v)? "
-# Certain to uncertain: (label, pattern, certainty). "{v}" stands for each version in VERSIONS.
+# Versions that were published, by family, as written in notices.
+CC = "4.0 3.0 2.5 2.1 2.0 1.0"
+GPL, LGPL, AGPL = "3.0 2.0 1.0 3 2 1", "3.0 2.1 2.0 3 2", "3.0 1.0 3 1"
+VERSION = r"(?: license)?(?: version | ver | v ?| )"
+HEADER = r" as published by (?:the free software foundation|affero)(?: inc)?(?: either)? version "
+# Certain to uncertain: (label, pattern, certainty, versions). "{v}" stands for each of the versions.
 RULES = [
-    ("agpl-{v}", r"(?:gnu )?affero general public license" + VERSION + "{v}", 1.0),
-    ("lgpl-{v}", r"(?:gnu )?(?:lesser|library) general public license" + VERSION + "{v}", 1.0),
-    ("gpl-{v}", r"(?:gnu )?general public license" + VERSION + "{v}", 1.0),
-    ("agpl-{v}", r"agpl(?: version| v)? ?v?{v}", 0.9),
-    ("lgpl-{v}", r"lgpl(?: version| v)? ?v?{v}", 0.9),
-    ("gpl-{v}", r"gpl(?: version| v)? ?v?{v}", 0.9),
-    ("cc-by-nc-sa-{v}", r"cc by nc sa {v}", 1.0),
-    ("cc-by-nc-nd-{v}", r"cc by nc nd {v}", 1.0),
-    ("cc-by-nc-{v}", r"cc by nc {v}", 1.0),
-    ("cc-by-sa-{v}", r"cc by sa {v}", 1.0),
-    ("cc-by-nd-{v}", r"cc by nd {v}", 1.0),
-    ("cc-by-{v}", r"cc by {v}", 1.0),
-    ("cc-by-nc-sa-{v}", r"creative commons attribution non ?commercial share ?alike {v}", 1.0),
-    ("cc-by-nc-{v}", r"creative commons attribution non ?commercial {v}", 1.0),
-    ("cc-by-sa-{v}", r"creative commons attribution share ?alike {v}", 1.0),
-    ("cc-by-{v}", r"creative commons attribution {v}", 1.0),
-    ("apache-{v}", r"apache(?: software)?" + VERSION + "{v}", 1.0),
-    ("mpl-{v}", r"mozilla public" + VERSION + "{v}", 1.0),
-    ("epl-{v}", r"eclipse public" + VERSION + "{v}", 1.0),
-    ("eupl-{v}", r"european union public" + VERSION + "{v}", 1.0),
-    ("gfdl-{v}", r"gnu free documentation" + VERSION + "{v}", 1.0),
-    ("boost-{v}", r"boost software" + VERSION + "{v}", 1.0),
-    ("artistic-{v}", r"artistic" + VERSION + "{v}", 0.9),
-    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", r"permission to use copy modify and or distribute this software", 1.0),
-    ("bsd-3-clause", r"neither the name of .{0,80}? nor the names of its contributors may be used", 1.0),
-    ("bsd-2-clause", r"redistribution and use in source and binary forms with or without modification", 0.9),
-    ("cc0", r"cc0(?: 1 0)?(?: universal)?", 1.0),
-    ("cc-by-nc", r"cc by nc", 0.9),
-    ("cc-by-sa", r"cc by sa", 0.9),
-    ("cc-by-nd", r"cc by nd", 0.9),
-    ("creative-commons", r"creative commons(?: attribution)?(?: license)?", 0.7),
-    ("agpl", r"(?:gnu )?affero general public license", 0.9),
-    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license", 0.9),
-    ("gpl", r"(?:gnu )?general public license", 0.8),
-    ("mit", r"(?:under the |the )?(?:mit|expat) license", 0.9),
-    ("bsd", r"(?:[234] clause )?bsd(?: style)? license", 0.9),
-    ("apache", r"apache(?: software)? license", 0.8),
-    ("unlicense", r"released into the public domain", 0.9),
-    ("public-domain", r"(?:in|to) the public domain", 0.6),
-    ("as-is", r"provided as is without (?:any )?warranty", 0.5),
-    ("reserved", r"(?:copyright (?:c )?\d{4}.{0,60}? )?all rights reserved", 0.7),
-    ("copyright", r"copyright (?:c )?(?:19|20)\d\d", 0.4),
-    ("spdx", r"spdx license identifier", 0.4),
+    ("agpl-{v}", r"(?:gnu )?affero general public license" + VERSION + "{v}", 1.0, AGPL),
+    ("agpl-{v}", r"(?:gnu )?affero general public license" + HEADER + "{v}", 1.0, AGPL),
+    ("agpl-{v}", r"version {v} of the (?:gnu )?affero general public license", 1.0, AGPL),
+    ("lgpl-{v}", r"(?:gnu )?(?:lesser|library) general public license" + VERSION + "{v}", 1.0, LGPL),
+    ("lgpl-{v}", r"(?:gnu )?(?:lesser|library) general public license" + HEADER + "{v}", 1.0, LGPL),
+    ("lgpl-{v}", r"version {v} of the (?:gnu )?(?:lesser|library) general public license", 1.0, LGPL),
+    ("gpl-{v}", r"(?:gnu )?general public license" + VERSION + "{v}", 1.0, GPL),
+    ("gpl-{v}", r"(?:gnu )?general public license" + HEADER + "{v}", 1.0, GPL),
+    ("gpl-{v}", r"version {v} of the (?:gnu )?general public license", 1.0, GPL),
+    ("agpl-3.0", r"the gnu affero general public license is a free copyleft license for software and other kinds of works", 1.0, ""),
+    ("lgpl-3.0", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license", 1.0, ""),
+    ("gpl-3.0", r"the gnu general public license is a free copyleft license for software and other kinds of works", 1.0, ""),
+    ("agpl-{v}", r"agpl(?: version| v)? ?v?{v}", 0.9, AGPL),
+    ("lgpl-{v}", r"lgpl(?: version| v)? ?v?{v}", 0.9, LGPL),
+    ("gpl-{v}", r"gpl(?: version| v)? ?v?{v}", 0.9, GPL),
+    ("gfdl-{v}", r"gnu free documentation" + VERSION + "{v}", 1.0, "1.3 1.2 1.1"),
+    ("gfdl-{v}", r"gnu free documentation license" + HEADER + "{v}", 1.0, "1.3 1.2 1.1"),
+    ("gfdl-{v}", r"gfdl(?: version| v)? ?v?{v}", 0.9, "1.3 1.2 1.1"),
+    ("cc-by-nc-sa-{v}", r"cc by nc sa {v}", 1.0, CC),
+    ("cc-by-nc-nd-{v}", r"cc by nc nd {v}", 1.0, CC),
+    ("cc-by-nc-{v}", r"cc by nc {v}", 1.0, CC),
+    ("cc-by-sa-{v}", r"cc by sa {v}", 1.0, CC),
+    ("cc-by-nd-{v}", r"cc by nd {v}", 1.0, CC),
+    ("cc-by-{v}", r"cc by {v}", 1.0, CC),
+    ("cc-by-nc-sa-{v}", r"creative commons attribution non ?commercial share ?alike" + VERSION + "{v}", 1.0, CC),
+    ("cc-by-nc-nd-{v}", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?" + VERSION + "{v}", 1.0, CC),
+    ("cc-by-nc-{v}", r"creative commons attribution non ?commercial" + VERSION + "{v}", 1.0, CC),
+    ("cc-by-sa-{v}", r"creative commons attribution share ?alike" + VERSION + "{v}", 1.0, CC),
+    ("cc-by-nd-{v}", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?" + VERSION + "{v}", 1.0, CC),
+    ("cc-by-{v}", r"creative commons attribution" + VERSION + "{v}", 1.0, CC),
+    ("cc-by-nc-sa-{v}", r"creativecommons org licenses by nc sa {v}", 1.0, CC),
+    ("cc-by-nc-nd-{v}", r"creativecommons org licenses by nc nd {v}", 1.0, CC),
+    ("cc-by-nc-{v}", r"creativecommons org licenses by nc {v}", 1.0, CC),
+    ("cc-by-sa-{v}", r"creativecommons org licenses by sa {v}", 1.0, CC),
+    ("cc-by-nd-{v}", r"creativecommons org licenses by nd {v}", 1.0, CC),
+    ("cc-by-{v}", r"creativecommons org licenses by {v}", 1.0, CC),
+    ("cc0", r"creativecommons org publicdomain zero 1 0", 1.0, ""),
+    ("cc0", r"cc0(?: 1 0)?(?: universal)?", 1.0, ""),
+    ("cc0", r"creative commons zero(?: v?1 0)?(?: universal)?", 1.0, ""),
+    ("apache-{v}", r"apache(?: software)?" + VERSION + "{v}", 1.0, "2.0 1.1 1.0 2"),
+    ("apache-{v}", r"apache org licenses license {v}", 1.0, "2.0 1.1 1.0"),
+    ("apache-1.1", r"the end user documentation included with the redistribution if any must include the following acknowledge?ment", 0.9, ""),
+    ("mpl-{v}", r"mozilla public" + VERSION + "{v}", 1.0, "2.0 1.1 1.0 2"),
+    ("mpl-{v}", r"mpl(?: version| v)? ?v?{v}", 0.9, "2.0 1.1 1.0"),
+    ("npl-{v}", r"netscape public" + VERSION + "{v}", 1.0, "1.1 1.0"),
+    ("epl-{v}", r"eclipse public" + VERSION + "{v}", 1.0, "2.0 1.0 2"),
+    ("epl-{v}", r"epl(?: version| v)? ?v?{v}", 0.8, "2.0 1.0"),
+    ("edl-1.0", r"eclipse distribution" + VERSION + "1 0", 1.0, ""),
+    ("eupl-{v}", r"european union public" + VERSION + "{v}", 1.0, "1.2 1.1 1.0"),
+    ("eupl-{v}", r"eupl(?: version| v)? ?v?{v}", 0.9, "1.2 1.1 1.0"),
+    ("cddl-{v}", r"common development and distribution license(?: cddl)?(?: version | v ?| ){v}", 1.0, "1.1 1.0"),
+    ("cddl-{v}", r"cddl(?: version| v)? ?v?{v}", 0.9, "1.1 1.0"),
+    ("cpl-1.0", r"common public" + VERSION + "1 0", 1.0, ""),
+    ("cpal-1.0", r"common public attribution" + VERSION + "1 0", 1.0, ""),
+    ("ipl-1.0", r"ibm public" + VERSION + "1 0", 1.0, ""),
+    ("boost-1.0", r"boost software" + VERSION + "1 0", 1.0, ""),
+    ("boost-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", 1.0, ""),
+    ("ofl-{v}", r"sil open font" + VERSION + "{v}", 1.0, "1.1 1.0"),
+    ("odbl-1.0", r"open database license(?: odbl)?(?: version | v ?| )1 0", 1.0, ""),
+    ("odc-by-1.0", r"open data commons attribution" + VERSION + "1 0", 1.0, ""),
+    ("pddl-1.0", r"(?:open data commons )?public domain dedication (?:and|&) license(?: pddl)?(?: v?1 0)?", 1.0, ""),
+    ("pddl-1.0", r"(?:open data commons )?public domain dedication license(?: pddl)?(?: v?1 0)?", 1.0, ""),
+    ("psf-2.0", r"(?:python software foundation|psf) license(?: agreement)?(?: version| v)? 2(?: 0)?", 1.0, ""),
+    ("psf", r"this license agreement is between the python software foundation", 1.0, ""),
+    ("php-{v}", r"php license(?: version | v ?| ){v}", 1.0, "3.01 3.0"),
+    ("php-3.01", r"this source file is subject to version 3 01 of the php license", 1.0, ""),
+    ("zpl-{v}", r"zope public" + VERSION + "{v}", 1.0, "2.1 2.0 1.1"),
+    ("artistic-{v}", r"artistic" + VERSION + "{v}", 0.9, "2.0 1.0"),
+    ("artistic-1.0", r"the intent of this document is to state the conditions under which a package may be copied", 1.0, ""),
+    ("afl-{v}", r"academic free" + VERSION + "{v}", 1.0, "3.0 2.1 2.0 1.2 1.1"),
+    ("osl-{v}", r"open software" + VERSION + "{v}", 1.0, "3.0 2.1 2.0 1.1 1.0"),
+    ("ecl-{v}", r"educational community" + VERSION + "{v}", 1.0, "2.0 1.0"),
+    ("ms-pl", r"microsoft public license", 1.0, ""),
+    ("ms-rl", r"microsoft reciprocal license", 1.0, ""),
+    ("apsl-{v}", r"apple public source" + VERSION + "{v}", 1.0, "2.0 1.2 1.1 1.0"),
+    ("rpl-{v}", r"reciprocal public" + VERSION + "{v}", 1.0, "1.5 1.1"),
+    ("qpl-1.0", r"q public" + VERSION + "1 0", 1.0, ""),
+    ("lppl-{v}", r"latex project public" + VERSION + "{v}", 1.0, "1.3c 1.3a 1.3 1.2 1.1 1.0"),
+    ("cecill-{v}", r"cecill(?: free software)?" + VERSION + "{v}", 1.0, "2.1 2.0 1.1 1.0"),
+    ("mulan-psl-{v}", r"mulan (?:psl|permissive software license) ?v?(?:ersion )?{v}", 1.0, "2 1"),
+    ("sspl-1.0", r"server side public license(?: version | v ?| )1(?: 0)?", 1.0, ""),
+    ("busl-1.1", r"business source" + VERSION + "1 1", 1.0, ""),
+    ("elastic-2.0", r"elastic" + VERSION + "2(?: 0)?", 1.0, ""),
+    ("vim", r"vim license", 0.9, ""),
+    ("x11", r"except as contained in this notice the names? of the x consortium shall not be used in advertising", 1.0, ""),
+    ("unicode", r"permission is hereby granted free of charge to any person obtaining a copy of the unicode data files", 1.0, ""),
+    ("unicode", r"unicode license agreement data files and software", 1.0, ""),
+    ("json", r"the software shall be used for good not evil", 1.0, ""),
+    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0, ""),
+    ("0bsd", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided", 1.0, ""),
+    ("isc", r"permission to use copy modify and or distribute this software", 1.0, ""),
+    ("isc", r"permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted", 1.0, ""),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", 1.0, ""),
+    ("hpnd", r"permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee", 1.0, ""),
+    ("hpnd", r"permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted", 1.0, ""),
+    ("w3c", r"permission to copy modify and distribute this software and its documentation with or without modification for any purpose and without fee or royalty is hereby granted", 1.0, ""),
+    ("tcl", r"the authors hereby grant permission to use copy modify distribute and license this software and its documentation for any purpose", 1.0, ""),
+    ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages", 1.0, ""),
+    ("zlib", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software", 1.0, ""),
+    ("libpng", r"the png reference library is supplied as is", 1.0, ""),
+    ("openssl", r"this product includes software developed by the openssl project", 1.0, ""),
+    ("ssleay", r"this product includes cryptographic software written by eric young", 1.0, ""),
+    ("ijg", r"this software is based in part on the work of the independent jpeg group", 1.0, ""),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment", 1.0, ""),
+    ("bsd-3-clause", r"neither the name of .{0,80}? nor the names of its contributors may be used", 1.0, ""),
+    ("bsd-2-clause", r"redistribution and use in source and binary forms with or without modification", 0.9, ""),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", 1.0, ""),
+    ("wtfpl", r"do what the fuck you want to(?: public license)?", 1.0, ""),
+    ("beerware", r"if we meet some day and you think this stuff is worth it you can buy me a beer", 1.0, ""),
+    ("cc-by-nc-sa", r"cc by nc sa", 0.9, ""),
+    ("cc-by-nc-nd", r"cc by nc nd", 0.9, ""),
+    ("cc-by-nc", r"cc by nc", 0.9, ""),
+    ("cc-by-sa", r"cc by sa", 0.9, ""),
+    ("cc-by-nd", r"cc by nd", 0.9, ""),
+    ("creative-commons", r"creative commons(?: attribution)?(?: license)?", 0.7, ""),
+    ("agpl", r"(?:gnu )?affero general public license", 0.9, ""),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public license", 0.9, ""),
+    ("gpl", r"(?:gnu )?general public license", 0.8, ""),
+    ("gfdl", r"gnu free documentation license", 0.9, ""),
+    ("mpl", r"mozilla public license", 0.9, ""),
+    ("epl", r"eclipse public license", 0.9, ""),
+    ("eupl", r"european union public licen[cs]e", 0.9, ""),
+    ("cddl", r"common development and distribution license", 0.9, ""),
+    ("cpl", r"common public license", 0.9, ""),
+    ("boost", r"boost software license", 0.9, ""),
+    ("ofl", r"(?:sil )?open font license", 0.9, ""),
+    ("odbl", r"open database license", 0.9, ""),
+    ("odbl", r"odbl", 0.8, ""),
+    ("psf", r"python software foundation license", 0.9, ""),
+    ("postgresql", r"postgresql license", 0.9, ""),
+    ("openssl", r"openssl license", 0.9, ""),
+    ("zlib", r"zlib(?: libpng)? license", 0.9, ""),
+    ("isc", r"isc license", 0.9, ""),
+    ("wtfpl", r"wtfpl", 0.9, ""),
+    ("php", r"php license", 0.9, ""),
+    ("zpl", r"zope public license", 0.9, ""),
+    ("artistic", r"artistic license", 0.8, ""),
+    ("ncsa", r"university of illinois ncsa open source license", 1.0, ""),
+    ("freetype", r"freetype (?:project )?license", 0.9, ""),
+    ("w3c", r"w3c software (?:notice and|and document) license", 1.0, ""),
+    ("cecill", r"cecill", 0.7, ""),
+    ("mit", r"(?:under the |the )?mit license", 0.9, ""),
+    ("mit", r"(?:under the |the )?expat license", 0.9, ""),
+    ("bsd-{v}-clause", r"{v} clause bsd(?: style)? license", 0.9, "4 3 2"),
+    ("bsd-{v}-clause", r"bsd {v} clause(?: license)?", 0.9, "4 3 2"),
+    ("bsd", r"bsd(?: style)? license", 0.9, ""),
+    ("apache", r"apache(?: software)? license", 0.8, ""),
+    ("unlicense", r"released into the public domain", 0.9, ""),
+    ("public-domain", r"in the public domain", 0.6, ""),
+    ("public-domain", r"to the public domain", 0.6, ""),
+    ("as-is", r"provided as is without (?:any )?warranty", 0.5, ""),
+    ("reserved", r"(?:copyright (?:c )?\d{4}.{0,60}? )?all rights reserved", 0.7, ""),
+    ("copyright", r"copyright (?:c )?(?:19|20)\d\d", 0.4, ""),
+    ("spdx", r"spdx license identifier", 0.4, ""),
 ]
-VERSIONS = ("1 0", "1 1", "1 2", "1 3", "2 0", "2 1", "2 5", "3 0", "4 0", "1", "2", "3")
 
 
 @dataclass(frozen=True)
@@ -98,10 +211,10 @@ def _keyword(pattern: str) -> str:
 def rules() -> list[Rule]:
     """All rules in order, one for each version of a versioned license."""
     out = []
-    for label, pattern, certainty in RULES:
-        for v in VERSIONS if "{v}" in label else ("",):
-            signature = pattern.replace("{v}", v)
-            out.append(Rule(len(out), label.replace("{v}", v.replace(" ", ".")), _keyword(signature), re.compile(rf"(?<= )(?:{signature})(?= )"), certainty))
+    for label, pattern, certainty, versions in RULES:
+        for v in versions.split() or [""]:
+            signature = pattern.replace("{v}", v.replace(".", " "))
+            out.append(Rule(len(out), label.replace("{v}", v), _keyword(f" {signature} "), re.compile(rf"(?<= )(?:{signature})(?= )"), certainty))
     return out
 
 
@@ -145,7 +258,7 @@ def scan(text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, Ru
     if not found:
         return len(words), [], []
     base = sorted((line.count(" ", 0, m.start()), label) for phrase, label in BASE_PHRASES.items() if phrase in found for m in re.finditer(f"(?= {phrase} )", line))
-    kept = _named_by_spdx(text, line) if "spdx license identifier" in found else []
+    kept = _named_by_spdx(text, line) if " spdx license identifier " in found else []
     for rule in rules():
         if rule.keyword in found:
             for m in rule.pattern.finditer(line):

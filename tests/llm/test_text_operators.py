@@ -139,6 +139,19 @@ def test_licenses():
     ("LGPLv3 or GPL v2", {"lgpl-3", "gpl-2"}),
     ("GNU Library General Public License version 2", {"lgpl-2"}),
     ("GNU Library General Public License", {"lgpl"}),
+    ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License", {"gpl-3"}),
+    ("GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1", {"lgpl-2.1"}),
+    ("under version 2 of the GNU General Public License", {"gpl-2"}),
+    ("GNU General Public License v3", {"gpl-3"}),
+    ("Boost Software License 2.5", {"boost"}),
+    ("Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.", {"zlib"}),
+    ("This Font Software is licensed under the SIL Open Font License, Version 1.1.", {"ofl-1.1"}),
+    ("Common Development and Distribution License (CDDL) Version 1.0", {"cddl-1.0"}),
+    ("DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE", {"wtfpl"}),
+    ("for any purpose, without fee, and without a written agreement is hereby granted; PostgreSQL License", {"postgresql"}),
+    ("PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2", {"psf-2.0"}),
+    ("This product includes software developed by the OpenSSL Project", {"openssl"}),
+    ("made available under the Open Database License (ODbL) v1.0", {"odbl-1.0"}),
 ])
 def test_notices_give_the_license_they_name(text, labels):
     assert {r.label for _, _, r in license_scan.scan(text)[2]} == labels
