@@ -1,7 +1,8 @@
 """Remove passages that an earlier document already has.
 
 Every run of ``window`` words is a passage. A word goes if it lies in a passage that also occurs in a
-document with a smaller id. Passages are judged on the input, so the order of removals doesn't matter.
+document with a smaller id. Passages are judged on the input, so the order of removals doesn't matter. What
+stays keeps its white space; only that between two removed words goes with them.
 
 Tasks hash all passages of their texts and send each distinct one with its smallest document id to a shard
 chosen by the hash. Shards find the first owner over the whole corpus and answer only documents that come
@@ -12,7 +13,6 @@ Passages are compared by 64-bit hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -58,16 +58,25 @@ def _clean_slice(part: pa.RecordBatch, repeated: np.ndarray, window: int) -> pa.
     np.add.at(depth, hit + window, -1)
     kept = np.cumsum(depth[:-1]) == 0
     sums = np.concatenate([[0], np.cumsum(kept)])[found.firsts]
-    words = (t.encode().split() if t else [] for t in part["text"].to_pylist())
-    texts = [b" ".join(compress(w, kept[a:b])).decode() for w, a, b in zip(words, found.firsts[:-1], found.firsts[1:])]
+    _, offsets = arrays.utf8(part["text"])
+    edge = np.zeros(len(kept) + 1, bool)
+    edge[found.firsts] = True
+    edge[1:-1] |= kept[1:] != kept[:-1]
+    first, last = ~kept & edge[:-1], ~kept & edge[1:]  # words that begin and end a run of removed ones
+    steps = np.zeros(len(found.raw) + 1, np.int8)
+    steps[found.starts[first]] = 1
+    steps[found.ends[last]] -= 1
+    stays = np.cumsum(steps[:-1], dtype=np.int8) == 0
+    bounds = np.concatenate([[0], np.cumsum(stays)])[offsets]
+    texts = arrays.as_blobs(found.raw[stays], bounds).cast(pa.string())
     columns = [part[n] for n in part.schema.names if n not in ("shard", "text")]
     n_kept = np.diff(sums)
     names = [n for n in part.schema.names if n not in ("shard", "text")]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string()), pa.array(found.counts), pa.array(found.counts - n_kept)], [*names, "text", "n_words", "n_removed"])
+    return pa.RecordBatch.from_arrays([*columns, texts, pa.array(found.counts), pa.array(found.counts - n_kept)], [*names, "text", "n_words", "n_removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per row: ``doc_id``, ``text`` (kept words joined by one space), ``n_words`` and ``n_removed``.
+    """Per row: ``doc_id``, ``text`` (without the removed words), ``n_words`` and ``n_removed``.
 
     Null texts have no words and give an empty text. A null id counts as later than all others. Rows that
     share an id are one document here, so they don't remove each other's passages. Columns named in
@@ -110,6 +119,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, carry: tuple[str
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without passages of 13 words that earlier documents have, as counts and a digest."""
+    """All documents without passages of 13 words that earlier documents have, as counts and a digest of the words left."""
     cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -113,13 +113,28 @@ def test_repeated_passages(docs, rows, empty):
     for i, t, _ in rows:
         w = _words(t)
         gone = {j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < order(i) for j in range(k, k + 13)}
-        want.append((i, " ".join(x for j, x in enumerate(w) if j not in gone), len(w), len(gone)))
+        spans, left, at = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", t or "")], "", 0
+        for j in sorted(gone):
+            left += "" if j - 1 in gone else t[at : spans[j][0]]
+            at = spans[j][1]
+        want.append((i, left + (t or "")[at:], len(w), len(gone)))
     got = passage_dedup.remove_repeated_passages(docs).select("doc_id", "text", "n_words", "n_removed").collect()
     _same(got, want)
     assert sum(r.n_removed for r in got) > 30_000
     assert passage_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_text_around_repeated_passages_keeps_its_layout(spark, tmp_path):
+    code = "def é():\n\tif x:\n\t\treturn  1\n\n"
+    rows = [(1, PASSAGE), (2, f"{code}{PASSAGE}\n\n  the end\n"), (3, f" \n{PASSAGE}\n"), (4, code)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {1: PASSAGE, 2: f"{code}\n\n  the end\n", 3: " \n\n", 4: code}
+    assert {r.doc_id: r.text for r in passage_dedup.remove_repeated_passages(docs).collect()} == want
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {r.doc_id: r.kept_sha256 for r in passage_dedup.repeated_passages_job(spark, str(tmp_path)).collect()}
+    assert digests == {i: hashlib.sha256(" ".join(_words(t)).encode()).hexdigest() for i, t in want.items()}
+
+
 def test_licenses():
     found = lambda text: {r.label for _, _, r in license_scan.scan(text)[2]}
     assert found("under the GNU Lesser General Public License, version 2.1") == {"lgpl-2.1"}
