@@ -2,7 +2,8 @@
 
 Documents are dealt to shards by their most telling word, so that texts on one subject meet. Each shard holds
 a BM25 inverted index of its documents. The next document that isn't used up seeds a window; what room it
-leaves is filled greedily with unused neighbours that the index returns, best first. A text that doesn't fit is
+leaves is filled greedily with unused neighbours that the index returns, best first: those by the seed's heaviest
+terms, then those by its next terms, until the window is full or no term is left. A text that doesn't fit is
 cut and its rest stays available, so only a shard's last window is ever short. Words are weighed by their
 document frequency in the whole corpus.
 """
@@ -91,15 +92,14 @@ class ShardIndex:
         self.query_terms, self.query_starts = shared[order], np.searchsorted(text[order], np.arange(n + 1))
         self.n = n
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """All texts that share a heavy term with the seed, best first."""
+    def neighbours(self, seed: int) -> Iterator[np.ndarray]:
+        """All texts that share a term with the seed: by its heaviest terms, then by the next ones; best first in each."""
         a, b = self.query_starts[seed], self.query_starts[seed + 1]
-        spans = [(self.starts[t], self.ends[t]) for t in self.query_terms[a : min(b, a + QUERY_TERMS)]]
-        if not spans:
-            return np.empty(0, np.int64)
-        scores = np.bincount(np.concatenate([self.text[x:y] for x, y in spans]), np.concatenate([self.score[x:y] for x, y in spans]), minlength=self.n)
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        for at in range(a, b, QUERY_TERMS):
+            spans = [(self.starts[t], self.ends[t]) for t in self.query_terms[at : min(b, at + QUERY_TERMS)]]
+            scores = np.bincount(np.concatenate([self.text[x:y] for x, y in spans]), np.concatenate([self.score[x:y] for x, y in spans]), minlength=self.n)
+            found = np.flatnonzero(scores)
+            yield found[np.argsort(-scores[found], kind="stable")]
 
 
 def fill_windows(sizes: np.ndarray, index: ShardIndex, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -119,9 +119,9 @@ def fill_windows(sizes: np.ndarray, index: ShardIndex, window: int) -> list[tupl
     for seed in range(len(sizes)):
         while used[seed] < sizes[seed]:
             take(seed)
-        if offset:
-            near = index.neighbours(seed)
-            for text in near[used[near] < sizes[near]].tolist():
+        near = index.neighbours(seed)
+        while offset and (found := next(near, None)) is not None:
+            for text in found[used[found] < sizes[found]].tolist():
                 take(text)
                 if not offset:
                     break

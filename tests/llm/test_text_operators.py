@@ -240,6 +240,16 @@ def test_packing(docs, rows, empty):
     assert packing.pack_documents(empty, bpe.read_definition()).count() == 0
 
 
+def test_windows_fill_with_neighbours_by_any_shared_term():
+    """Text 0 shares 12 heavy terms with text 3 and a light one with text 2; text 1 shares none."""
+    terms = [[*range(12), 20], [30], [20], [*range(12)]]
+    text, term = np.repeat(range(4), [len(t) for t in terms]), np.concatenate(terms)
+    weights = np.where(np.arange(40) < 12, 5.0, 1.0)
+    index = packing.ShardIndex(text, term, np.ones(len(term), np.int64), 4, weights)
+    pieces = packing.fill_windows(np.full(4, 10), index, 30)
+    assert [p[0] for p in pieces] == [0, 3, 2, 1]
+
+
 def test_pipeline_stages(spark, docs, empty, tmp_path):
     for k, start in enumerate((docs, empty)):
         kept = start
