@@ -36,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts: that with the smallest id."""
-    return _rows_of(docs, near_duplicates.find_near_duplicates(docs).filter("doc_id <=> component_id"))
+    return _rows_of(docs, near_duplicates.find_near_duplicates(docs).filter("kept"), once=True)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

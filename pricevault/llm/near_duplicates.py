@@ -257,7 +257,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, common: np.ndarray, percent: in
 
 
 def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable over similar texts), ``text_key``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable over similar texts), ``text_key``
+    and ``kept``, true for the least (id, key) of each component.
 
     Texts are lower-cased (A-Z) and compared by their sets of ``size``-word shingles; a shorter text is one
     shingle. Texts without words, and null texts, are similar to nothing. A null id is larger than all others.
@@ -291,13 +292,14 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
 
     members = described.filter("bin is null").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = reliable_checkpoint(members)
-    least = members.filter("node != 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    named = members.join(least, "component", "left").withColumn("component_id", F.coalesce("least", "doc_id"))
+    least = members.filter("node != 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("least"))
+    named = members.join(least, "component", "left").withColumn("component_id", F.coalesce("least.doc_id", "doc_id"))
+    kept = F.coalesce(F.struct("doc_id", "text_key") == F.col("least"), F.lit(True))
     return named.select(
-        id_or_null("doc_id").alias("doc_id"), F.col("n").alias("n_shingles"), id_or_null("component_id").alias("component_id"), "text_key"
+        id_or_null("doc_id").alias("doc_id"), F.col("n").alias("n_shingles"), id_or_null("component_id").alias("component_id"), "text_key", kept.alias("kept")
     )
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles, directly or by steps."""
-    return find_near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+    return find_near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key", "kept")

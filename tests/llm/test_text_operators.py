@@ -203,6 +203,13 @@ def test_families_of_copies_stay_whole(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 0 for i, _ in family} | {i: i for i, _ in others}
 
 
+def test_one_document_stays_of_similar_texts_that_share_an_id(spark):
+    near = [BODY, BODY + " end", BODY + " close", BODY + " close"]
+    rows = [(None, t) for t in near] + [(7, "other " + LONG[:900]), (7, LONG[:900])]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(str(r.doc_id) for r in left) == ["7", "None"]
+
+
 def test_quality_figures(docs, rows, empty):
     want = []
     for i, t, _ in rows:
