@@ -33,7 +33,7 @@ from pricevault.llm.bpe import read_definition
 from pricevault.llm.vocabulary import load_vocabulary, tokenizer_path
 from pricevault.sources.tables import read_table, work_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The faster library's pattern search fails on very long runs of white space, so such words go to the slower one.
