@@ -29,7 +29,7 @@ from pricevault.schemas import FEED_PAGES_SCHEMA, QUOTES_SCHEMA
 from pricevault.sources.archive import parse_archive_lines, read_archive, write_archive
 from pricevault.sources.feed import feed_parse_sql, field_census, page_errors, page_health, parse_pages
 from pricevault.sources.history_store import read_store
-from pricevault.sources.tables import history_or_empty, read_history, read_table, work_dir, write_history
+from pricevault.sources.tables import history_or_empty, read_history, read_table, reliable_checkpoint, work_dir, write_history
 from pricevault.streaming import history as sh
 from pricevault.streaming import quotes as sq
 from pricevault.streaming.feed import parse_stream
@@ -248,6 +248,12 @@ def changes_between_job(spark, tables_dir):
     return hist.changes_between(_repaired(spark, tables_dir), CHANGE_T1, CHANGE_T2)
 
 
+def quote_drift_job(spark, tables_dir):
+    """Every fetched quote against the price that the repaired history held at that moment."""
+    history = reliable_checkpoint(_repaired(spark, tables_dir))  # read twice by the join
+    return hist.quote_drift(_quotes(spark, tables_dir), history)
+
+
 def top_movers_job(spark, tables_dir):
     return hist.top_movers(hist.changes_between(_repaired(spark, tables_dir), CHANGE_T1, CHANGE_T2))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.calendar import hours_between, time_bucket, utc_date
 from pricevault.functions.prices import valid_price_filter
-from pricevault.operators.sequence import with_previous
+from pricevault.operators.sequence import with_latest, with_previous
 
 
 def _ts(value: dt.datetime):
@@ -41,6 +41,27 @@ def changes_between(history: DataFrame, t1: dt.datetime, t2: dt.datetime) -> Dat
     )
 
 
+def quote_drift(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Every valid quote beside the price that the history held when it was fetched, and its drift in percent.
+
+    ``history`` must be valid: of its seamless versions the one valid at a moment is the latest that has started.
+    Repeated deliveries of a quote count once. The version's columns are null for quotes before an asset's first
+    version; the drift is null as well where the stored price is zero or not finite.
+    """
+    fetched = raw.filter(valid_price_filter("current_price")).select(
+        "snapshot_id", F.col("id").alias("crypto_id"), "fetched_at", F.col("current_price").alias("quote_price")
+    )
+    versions = history.select(
+        "crypto_id", F.col("effective_date").alias("fetched_at"), F.struct("effective_date", "price_usd").alias("version")
+    )
+    old, new = F.col("version.price_usd"), F.col("quote_price")
+    usable = (old != 0) & ~F.isnan(old) & (F.abs(old) != F.lit(float("inf")))
+    return with_latest(fetched.dropDuplicates(["snapshot_id", "crypto_id"]), versions, ["crypto_id"], "fetched_at", "version").select(
+        "snapshot_id", "crypto_id", "fetched_at", "quote_price", F.col("version.effective_date").alias("version_start"),
+        old.alias("history_price"), F.when(usable, F.lit(100.0) * (new - old) / old).alias("drift_pct"),
+    )
+
+
 def top_movers(changes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` greatest and ``n`` least percent changes (ties by key), ranked within direction.
 
@@ -174,6 +195,16 @@ SELECT a.crypto_id, a.price_usd AS price_t1, b.price_usd AS price_t2, a.effectiv
 FROM ({_as_of_sql("2025-04-01 00:00:00+00")}) a JOIN ({_as_of_sql("2025-05-01 00:00:00+00")}) b USING (crypto_id)
 """)
 
+QUOTE_DRIFT_SQL = _on_repaired("""
+SELECT q.snapshot_id, q.id AS crypto_id, q.fetched_at, q.current_price AS quote_price, r.effective_date AS version_start,
+       r.price_usd AS history_price,
+       CASE WHEN r.price_usd <> 0 AND NOT isnan(r.price_usd) AND abs(r.price_usd) < 'inf'::DOUBLE
+            THEN 100.0 * (q.current_price - r.price_usd) / r.price_usd END AS drift_pct
+FROM (SELECT DISTINCT snapshot_id, id, fetched_at, current_price FROM market_quotes
+      WHERE current_price > 0 AND current_price < 'inf'::DOUBLE AND NOT isnan(current_price)) q
+ASOF LEFT JOIN r ON q.id = r.crypto_id AND q.fetched_at >= r.effective_date
+""")
+
 TOP_MOVERS_SQL = f"""
 WITH C AS ({CHANGES_BETWEEN_SQL}), N AS (SELECT * FROM C WHERE pct_change IS NOT NULL)
 SELECT * FROM (

@@ -28,29 +28,32 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def fetch_gates(raw: DataFrame, max_duplicate_keys: int = 0) -> DataFrame:
+def fetch_gates(raw: DataFrame, max_duplicate_keys: int = 0, load_time: bool = False) -> DataFrame:
     """Both gates per fetch in one pass over the rows.
 
     ``dup_violations`` = distinct ids repeated in the fetch, ``dup_passed`` = that count is at most
     ``max_duplicate_keys`` (1 reproduces the original lenient gate); ``price_violations`` = rows with
-    an unusable price, ``price_passed`` = none. ``load_ts`` is the earliest fetch time, ``delivered_rows`` counts all rows.
+    an unusable price, ``price_passed`` = none. ``delivered_rows`` counts all rows. ``load_time`` adds ``load_ts``,
+    the earliest fetch time; only then the rows need ``fetched_at``.
     """
+    first = [F.min("fetched_at").alias("first")] if load_time else []
+    earliest = [F.min("first").alias("load_ts")] if load_time else []
     per_key = raw.groupBy("snapshot_id", "id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~is_valid_price("current_price")).alias("bad"),
-        F.min("fetched_at").alias("first"),
+        *first,
     )
     return (
         per_key.groupBy("snapshot_id")
         .agg(
             F.count_if(F.col("n") > 1).alias("dup_violations"),
             F.sum("bad").alias("price_violations"),
-            F.min("first").alias("load_ts"),
             F.sum("n").alias("delivered_rows"),
+            *earliest,
         )
         .select(
             "snapshot_id",
-            "load_ts",
+            *(["load_ts"] if load_time else []),
             "delivered_rows",
             "dup_violations",
             (F.col("dup_violations") <= F.lit(max_duplicate_keys)).alias("dup_passed"),

@@ -211,52 +211,6 @@ def end_versions(
     )
 
 
-def refold_parts(history: DataFrame, all_quotes: DataFrame, new_quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What folding new quotes changes: ``(touched, rebuilt)``.
-
-    ``touched`` has one row per asset with new quotes: ``crypto_id`` and ``s0``, the start of its
-    version open at its earliest new quote (null when it has none). ``rebuilt`` holds that asset's
-    versions from ``s0`` on (all of them when ``s0`` is null); its rows before ``s0`` stay as they are.
-    """
-    t0 = new_quotes.groupBy("crypto_id").agg(F.min("effective_date").alias("t0"))
-    open_at_t0 = (
-        history.join(t0, "crypto_id")
-        .filter(F.col("effective_date") <= F.col("t0"))
-        .groupBy("crypto_id")
-        .agg(F.max("effective_date").alias("s0"))
-    )
-    touched = t0.join(open_at_t0, "crypto_id", "left").select("crypto_id", "s0")
-    requote = all_quotes.join(touched, "crypto_id").filter(
-        F.col("s0").isNull() | (F.col("effective_date") >= F.col("s0"))
-    )
-    rebuilt = versions_from_quotes(
-        requote.select(*QUOTE_COLUMNS, "effective_date", "snapshot_id"),
-        order=[F.col("effective_date"), F.col("snapshot_id")],
-    )
-    return touched, rebuilt.select(*HISTORY_COLUMNS)
-
-
-def refold(history: DataFrame, all_quotes: DataFrame, new_quotes: DataFrame) -> DataFrame:
-    """Fold new quotes, in any arrival order, into a valid history built from earlier quotes.
-
-    ``all_quotes`` holds every distinct valid quote so far, new ones included, as the eight quote
-    columns plus ``effective_date`` (fetch time) and ``snapshot_id``; ``new_quotes`` has the same
-    columns. Per touched asset, with ``t0`` its earliest new quote, versions are rebuilt only from the
-    start of the version open at ``t0`` (from its first quote when none is); all other rows are kept.
-    In-order data therefore rebuilds one version per asset, while a late quote is placed exactly.
-    """
-    touched, rebuilt = refold_parts(history, all_quotes, new_quotes)
-    untouched = history.join(touched, "crypto_id", "left_anti")
-    before = history.join(touched, "crypto_id").filter(
-        F.col("s0").isNotNull() & (F.col("effective_date") < F.col("s0"))
-    )
-    return (
-        untouched.select(*HISTORY_COLUMNS)
-        .unionByName(before.select(*HISTORY_COLUMNS))
-        .unionByName(rebuilt)
-    )
-
-
 def distinct_valid_quotes(raw: DataFrame) -> DataFrame:
     """Valid quotes of raw rows, one per (snapshot_id, id), as quote columns plus fetch time and id."""
     q = valid_raw(raw).dropDuplicates(["snapshot_id", "id"])

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricevault.functions.calendar import time_bucket
 from pricevault.sources.tables import reliable_checkpoint
 
 _BUCKET = "__bucket"
@@ -131,6 +132,32 @@ def with_next(
     return _neighbours(df, keys, order, values, bucket, prefix, has_col, True, partitioned)
 
 
+def with_latest(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], time: str, value: str, bucket_seconds: int = 60
+) -> DataFrame:
+    """Add to every event the latest state of its key: a join by time, without a range join.
+
+    ``states`` has the keys, ``time`` and a column ``value``, which events gain; it is null before a key's first
+    state. A state counts from its very instant on. Events and states are sorted together per key and time bucket,
+    so a busy key is spread over many tasks; what held when a bucket begins comes from one row per key and bucket.
+    """
+    keys = list(keys)
+    kind = "__kind"  # 0: held when the bucket begins, 1: a new state, 2: an event
+    asked = events.withColumns({_BUCKET: time_bucket(time, bucket_seconds), kind: F.lit(2)})
+    given = states.select(*keys, time, value).withColumns({_BUCKET: time_bucket(time, bucket_seconds), kind: F.lit(1)})
+    last_given = given.groupBy(*keys, _BUCKET).agg(F.max_by(value, time).alias(value))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    held = (
+        last_given.unionByName(asked.select(*keys, _BUCKET).distinct().withColumn(kind, F.lit(0)), allowMissingColumns=True)
+        .withColumn(value, F.last(value, ignorenulls=True).over(earlier))
+        .filter(F.col(kind).isNotNull() & F.col(value).isNotNull())
+    )
+    together = asked.unionByName(given, allowMissingColumns=True).unionByName(held, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(kind) != 0, time, kind).rowsBetween(Window.unboundedPreceding, 0)
+    found = together.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).filter(F.col(kind) == 2)
+    return found.drop(_BUCKET, kind)
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in a global order without funnelling rows through one task.
 

@@ -26,7 +26,7 @@ def load_fetches(raw: DataFrame, history_path: str, max_duplicate_keys: int = 1)
     ``history_path``. ``history_rows`` counts all versions stored after a load.
     """
     gates = reliable_checkpoint(
-        quality.fetch_gates(raw, max_duplicate_keys).withColumn(
+        quality.fetch_gates(raw, max_duplicate_keys, load_time=True).withColumn(
             "outcome",
             F.when(~F.col("dup_passed"), "duplicate_keys").when(~F.col("price_passed"), "bad_prices").otherwise("loaded"),
         )

@@ -1,88 +1,34 @@
 """Fold each new snapshot into the type 2 history as quotes stream in.
 
-State lives in tables under ``root`` rather than in a state store, all written per micro-batch as
-``epoch=<batch id>`` folders:
-
-* ``quotes``: the distinct valid quotes seen so far (append-only);
-* ``history``: the versions a micro-batch rebuilt, only for the assets it touched;
-* ``cuts``: per touched asset, ``s0`` -- the version start from which it was rebuilt (null: all).
-
-A micro-batch may hold several fetches, part of a fetch, or late rows:
-:func:`~pricevault.operators.scd2.refold_parts` rebuilds each touched asset from the version open at
-its earliest new quote, so every quote counts at its fetch's place in time, and the write is
-proportional to what changed. The history is read by merge: a row written at epoch ``e`` is live
-unless a later epoch cut its asset at or before the row's start. Each micro-batch writes only folders
-named by its batch id and reads only earlier ones, so a retried micro-batch after a restart rewrites
-the same result: nothing is lost or repeated.
+The state is a :mod:`~pricevault.sources.growing_history` under ``root``, with one epoch for each micro-batch. A
+micro-batch may hold several fetches, part of one, or late rows: every quote counts at its fetch's place in time. The
+work of a micro-batch follows from what it brings and how late that is, not from what is stored. A micro-batch that
+was cut off by a stop runs again under the same number and replaces what it had written: nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pricevault.operators import scd2
-from pricevault.schemas import HISTORY_SCHEMA, QUOTE_SCHEMA
-from pricevault.streaming.sinks import read_epochs, run_to_end, write_epoch
-
-STORED_QUOTE_SCHEMA = T.StructType(
-    list(QUOTE_SCHEMA.fields)
-    + [T.StructField("effective_date", T.TimestampType()), T.StructField("snapshot_id", T.LongType())]
-)
-
+from pyspark.sql import DataFrame, SparkSession
 
-CUT_SCHEMA = T.StructType([T.StructField("crypto_id", T.StringType()), T.StructField("s0", T.TimestampType())])
+from pricevault.operators.quotes import project, valid_raw
+from pricevault.sources.growing_history import fold_quotes, read_folded
+from pricevault.streaming.sinks import run_batches
 
 
-def _live_history(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The history as of the epochs before ``before`` (all when None), merged on read."""
-    rows = read_epochs(spark, f"{root}/history", HISTORY_SCHEMA, before=before, keep_epoch=True)
-    cuts = read_epochs(spark, f"{root}/cuts", CUT_SCHEMA, before=before, keep_epoch=True)
-    # For the rows an epoch wrote for an asset, the earliest start cut by any later epoch. One row per
-    # asset and epoch that touched it: bounded by the stream's micro-batches, not by its rows.
-    later = Window.partitionBy("crypto_id").orderBy(F.col("epoch").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    floor_ts = F.lit("0001-01-01 00:00:00").cast("timestamp")
-    bounds = cuts.select(
-        "crypto_id", "epoch", F.min(F.coalesce(F.col("s0"), floor_ts)).over(later).alias("cut_from")
-    )
-    live = rows.join(bounds, ["crypto_id", "epoch"], "left").filter(
-        F.col("cut_from").isNull() | (F.col("effective_date") < F.col("cut_from"))
-    )
-    return live.select(*HISTORY_SCHEMA.fieldNames())
-
-
-def fold_micro_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of raw quote rows into the history under ``root``."""
-    quotes_root = f"{root}/quotes"
-    seen = read_epochs(spark, quotes_root, STORED_QUOTE_SCHEMA, before=batch_id)
-    fresh = scd2.distinct_valid_quotes(batch).join(
-        seen.select("crypto_id", "snapshot_id"), ["crypto_id", "snapshot_id"], "left_anti"
-    )
-    # The written quotes epoch is the lineage cut: everything below reads it back.
-    write_epoch(fresh.select(*STORED_QUOTE_SCHEMA.fieldNames()), quotes_root, batch_id)
-    fresh = read_epochs(spark, quotes_root, STORED_QUOTE_SCHEMA, before=batch_id + 1, since=batch_id)
-    if fresh.isEmpty():
-        return
-    all_quotes = read_epochs(spark, quotes_root, STORED_QUOTE_SCHEMA, before=batch_id + 1)
-    history = _live_history(spark, root, before=batch_id)
-    touched, rebuilt = scd2.refold_parts(history, all_quotes, fresh)
-    write_epoch(touched.select(*CUT_SCHEMA.fieldNames()), f"{root}/cuts", batch_id)
-    write_epoch(rebuilt, f"{root}/history", batch_id)
+def stream_history(spark: SparkSession, quotes_stream: DataFrame, root: str, most_batches: int | None = None) -> bool:
+    """Fold a stream of raw quote rows until all input available now is read, or ``most_batches`` are.
 
+    ``root`` holds the saved progress and the history; running again with the same ``root`` reads on from there.
+    Returns whether input was left unread.
+    """
 
-def stream_history(spark: SparkSession, quotes_stream: DataFrame, root: str) -> None:
-    """Run the history fold over a stream of raw quote rows until the available input is consumed.
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        quotes = project(valid_raw(batch), keep=("fetched_at", "snapshot_id")).withColumnRenamed("fetched_at", "effective_date")
+        fold_quotes(spark, root, quotes, batch_id)
 
-    ``root`` holds the checkpoint and the state tables; rerunning with the same ``root`` resumes.
-    """
-    writer = (
-        quotes_stream.writeStream.foreachBatch(lambda df, bid: fold_micro_batch(spark, root, df, bid))
-        .option("checkpointLocation", f"{root}/checkpoint")
-    )
-    run_to_end(writer)
+    return run_batches(quotes_stream, fold, f"{root}/checkpoint", most_batches)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The history after the last completed micro-batch."""
-    return _live_history(spark, root)
+    return read_folded(spark, root)

@@ -40,6 +40,7 @@ CASES = [
     (jobs.history_repair_job, scd2.REPAIR_SQL),
     (jobs.history_as_of_job, hist.HISTORY_AS_OF_SQL),
     (jobs.changes_between_job, hist.CHANGES_BETWEEN_SQL),
+    (jobs.quote_drift_job, hist.QUOTE_DRIFT_SQL),
     (jobs.top_movers_job, hist.TOP_MOVERS_SQL),
     (jobs.version_durations_job, hist.VERSION_DURATIONS_SQL),
     (jobs.name_collisions_job, hist.NAME_COLLISIONS_SQL),

@@ -168,19 +168,6 @@ def test_backfill_matches_python_walk(spark):
     assert got == _brute_versions(raw.collect())
 
 
-def test_refold_with_late_quotes_equals_backfill(spark):
-    raw = _random_quotes(spark, 11)
-    rows = raw.collect()
-    first, late = rows[::2], rows[1::2]  # the second half arrives later, out of time order
-    part1 = spark.createDataFrame(first, raw.schema)
-    h1 = scd2.backfill(part1)
-    all_q = scd2.distinct_valid_quotes(raw)
-    new_q = scd2.distinct_valid_quotes(spark.createDataFrame(late, raw.schema))
-    folded = scd2.refold(h1, all_q, new_q)
-    full = scd2.backfill(raw)
-    assert sorted(spark_rows(folded), key=repr) == sorted(spark_rows(full), key=repr)
-
-
 def test_repair_is_valid_and_idempotent(spark):
     damaged = stored(spark).unionByName(scd2.append_delta(stored(spark), batch(spark), T2))
     once = scd2.repair(damaged)

@@ -1,10 +1,11 @@
 """The bucketed previous/next-row helpers and the distributed position against plain Python."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from pricevault.operators.sequence import with_next, with_position, with_previous, with_prior_max
+from pricevault.operators.sequence import with_latest, with_next, with_position, with_previous, with_prior_max
 
 
 def _data(spark, seed=3, n=500):
@@ -46,3 +47,24 @@ def test_prior_max(spark):
         if r[3] is not None:
             best = r[3] if best is None else max(best, r[3])
     assert {r.id: r.m for r in out} == expect
+
+
+def test_latest_state_of_every_event(spark):
+    """Made-up states and events of one busy key and two others, some at the same second."""
+    rnd, start = random.Random(9), dt.datetime(2025, 3, 1)
+    at = lambda s: start + dt.timedelta(seconds=s)
+    states = [("busy", s, f"v{s}") for s in sorted(rnd.sample(range(600, 90_000), 300))] + [("late", 80_000, "only")]
+    events = [(i, rnd.choice(["busy"] * 8 + ["late", "none"]), rnd.randrange(90_000)) for i in range(2000)]
+    events += [(5000, "busy", states[0][1]), (5001, "busy", states[0][1] - 1), (5002, "busy", states[0][1])]
+    got = with_latest(
+        spark.createDataFrame([(i, k, at(s)) for i, k, s in events], "id int, k string, t timestamp"),
+        spark.createDataFrame([(k, at(s), v) for k, s, v in states], "k string, t timestamp, v string"), ["k"], "t", "v",
+    )
+    want = {i: max(((s, v) for key, s, v in states if key == k and s <= t), default=(0, None))[1] for i, k, t in events}
+    assert {r.id: r.v for r in got.collect()} == want
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = got.filter("k = 'busy'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))  # the busy key is on all tasks
