@@ -14,7 +14,7 @@ from pricevault.operators import quality, scd2
 from pricevault.plans.daily_load import run_daily_load, seed_store
 from pricevault.schemas import HISTORY_SCHEMA, QUOTES_SCHEMA
 from pricevault.sources import history_store as store
-from pricevault.sources.jdbc import append_jdbc, read_history_jdbc, read_jdbc
+from pricevault.sources.jdbc import append_jdbc, index_history_jdbc, read_history_jdbc, read_jdbc, repair_history_jdbc
 from pricevault.sources.tables import history_or_empty, read_current, read_history, write_history
 from tests.rowcompare import spark_rows
 
@@ -138,7 +138,35 @@ def test_jdbc_ranges_keep_null_range_values(spark):
     assert sorted(r.k for r in back.collect()) == [1, 2, 3, 4]
 
 
-def test_jdbc_nan_fails_instead_of_changing(spark):
-    url = _url()
-    with pytest.raises(Exception):
-        append_jdbc(_history(spark), url, "HIST", {"driver": DERBY["driver"]})
+def test_jdbc_keeps_numbers_that_the_database_lacks(spark):
+    """Made-up versions with every double that Derby can't store."""
+    url, t0 = _url(), dt.datetime(2025, 3, 1, tzinfo=UTC)
+    odd = [float("nan"), float("inf"), float("-inf"), -0.0, 5e-324, 0.0, 1e-9, 1.7e308, None]
+    rows = [(f"k{i}", "S", "=;N'a\"me", v, odd[i - 1], 1.0, v, None, t0, None, True) for i, v in enumerate(odd)]
+    h = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    append_jdbc(h, url, "HIST", {"driver": DERBY["driver"]})
+    exact = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    assert exact(read_history_jdbc(spark, url, "HIST", 3, DERBY)) == exact(h)
+
+
+def test_jdbc_repair_changes_only_what_differs(spark):
+    url, days = _url(), [dt.datetime(2025, 3, d, tzinfo=UTC) for d in (1, 2, 3)]
+    version = lambda key, price, start, end, current: (key, key, key, price, None, 1.0, 1.0, 1.0, start, end, current)
+    right = version("a", 1.0, days[0], None, True)
+    stored = [
+        right, version("b", 1.0, days[0], None, True), version("b", float("nan"), days[1], None, True),
+        version("b", float("nan"), days[1], None, True), version("c", 2.0, days[0], days[1], False),
+    ]
+    h = spark.createDataFrame(stored, HISTORY_SCHEMA)
+    texts = {"createTableColumnTypes": "crypto_id VARCHAR(300), symbol VARCHAR(300), name VARCHAR(300)"}
+    append_jdbc(h, url, "HIST", {"driver": DERBY["driver"], **texts})
+    changes = repair_history_jdbc(spark, url, "HIST", DERBY).collect()
+    assert right not in [tuple(r)[:11] for r in changes]
+    assert sorted((r.crypto_id, r.stored_copies, r.wanted_copies) for r in changes) == [
+        ("b", 0, 1), ("b", 1, 0), ("b", 2, 1), ("c", 0, 1), ("c", 1, 0)
+    ]
+    assert _rows(read_history_jdbc(spark, url, "HIST", 3, DERBY)) == _rows(scd2.repair(h))
+    index_history_jdbc(spark, url, "HIST", DERBY)
+    assert repair_history_jdbc(spark, url, "HIST", DERBY).count() == 0
+    with pytest.raises(Exception):  # the version keys are unique from now on
+        append_jdbc(spark.createDataFrame([right], HISTORY_SCHEMA), url, "HIST", {"driver": DERBY["driver"]})
