@@ -22,17 +22,18 @@ from pricevault.functions.text import roi_from_text, roi_to_text
 from pricevault.operators import history as hist
 from pricevault.operators import market, quality, quotes, reports, runs, scd2
 from pricevault.plans.backfill import archive_backfill
+from pricevault.plans.catch_up import catch_up
 from pricevault.plans.daily_load import run_daily_load, seed_store
 from pricevault.plans.gated_loads import load_fetches, load_pages
 from pricevault.plans.replay import replay_fetches
 from pricevault.schemas import FEED_PAGES_SCHEMA, QUOTES_SCHEMA
 from pricevault.sources.archive import parse_archive_lines, read_archive, write_archive
-from pricevault.sources.feed import feed_parse_sql, field_census, page_errors, page_health, parse_pages
+from pricevault.sources.feed import extra_fields, feed_parse_sql, field_census, page_errors, page_health, parse_pages
 from pricevault.sources.history_store import read_store
 from pricevault.sources.tables import history_or_empty, read_history, read_table, reliable_checkpoint, work_dir, write_history
 from pricevault.streaming import history as sh
 from pricevault.streaming import quotes as sq
-from pricevault.streaming.feed import parse_stream
+from pricevault.streaming.feed import follow_pages, parse_stream, read_page_log
 from pricevault.streaming.quotes import quarantine_split, watermarked_hourly_windows
 from pricevault.streaming.sinks import read_table_stream, read_upserts
 
@@ -358,6 +359,13 @@ def feed_parse_job(spark, tables_dir):
     return parse_pages(_pages(spark, tables_dir))
 
 
+def feed_extra_fields_job(spark, tables_dir):
+    """Fields that the schema doesn't know yet, stored with values of any kind; returns what numbers and texts they hold."""
+    path = work_dir(spark, "feed-extra-fields")
+    extra_fields(_pages(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path).drop("value")
+
+
 def feed_page_errors_job(spark, tables_dir):
     return page_errors(_pages(spark, tables_dir))
 
@@ -465,6 +473,13 @@ FROM market_quotes
 ROI_BACK_SQL = "SELECT snapshot_id, id, roi FROM market_quotes"
 
 
+# --- loads of the run log -----------------------------------------------------------------------------
+
+def catch_up_loads_job(spark, tables_dir):
+    """Load the batches that the run log shows as missed into the history of the committed ones."""
+    return catch_up(spark, _quotes(spark, tables_dir), _runs(spark, tables_dir), work_dir(spark, "catch-up"))
+
+
 # --- daily load -----------------------------------------------------------------------------------
 
 def fetch_load_log_job(spark, tables_dir):
@@ -558,6 +573,13 @@ def stream_feed_parse_job(spark, tables_dir):
     )
 
 
+def stream_feed_follow_job(spark, tables_dir):
+    """Follow the listing pages as a stream; returns what every page delivered."""
+    root = work_dir(spark, "feed-follow")
+    follow_pages(read_table_stream(spark, tables_dir, "feed_pages", FEED_PAGES_SCHEMA), root)
+    return read_page_log(spark, root)
+
+
 def scd2_replay_batches_job(spark, tables_dir):
     """Every fetch merged in turn, a month of fetches per step, into a growing history."""
     return replay_fetches(spark, _quotes(spark, tables_dir), step="month")
