@@ -25,6 +25,7 @@ from pricevault.plans.backfill import archive_backfill
 from pricevault.plans.catch_up import catch_up
 from pricevault.plans.daily_load import run_daily_load, seed_store
 from pricevault.plans.gated_loads import load_fetches, load_pages
+from pricevault.plans.recover import recover_history
 from pricevault.plans.replay import replay_fetches
 from pricevault.schemas import FEED_PAGES_SCHEMA, QUOTES_SCHEMA
 from pricevault.sources.archive import parse_archive_lines, read_archive, write_archive
@@ -443,6 +444,12 @@ def archive_backfill_job(spark, tables_dir):
     return history
 
 
+def history_from_all_sources_job(spark, tables_dir):
+    """The price history recovered from stored quotes, listing pages and the CSV archive together."""
+    lines = read_table(spark, tables_dir, "archive_lines")
+    return recover_history(spark, _quotes(spark, tables_dir), _pages(spark, tables_dir), lines, work_dir(spark, "recovered"))
+
+
 def roi_roundtrip_job(spark, tables_dir):
     q = _quotes(spark, tables_dir).select("snapshot_id", "id", roi_to_text("roi").alias("roi_text"))
     return q.withColumn("roi_back", roi_from_text("roi_text"))

@@ -78,6 +78,24 @@ TREND_FOR_CHOICES_STATEMENT = (
 )
 
 
+#: The price history at an instant, as a function for SQL text: ``SELECT * FROM price_history_at(:instant)``.
+HISTORY_AT = """
+CREATE OR REPLACE TEMPORARY FUNCTION price_history_at(instant TIMESTAMP)
+RETURNS TABLE (crypto_id STRING, symbol STRING, name STRING, price_usd DOUBLE, market_cap DOUBLE, effective_date TIMESTAMP, end_date TIMESTAMP)
+RETURN SELECT crypto_id, symbol, name, price_usd, market_cap, effective_date, end_date FROM stored_price_history
+       WHERE effective_date <= instant AND (end_date IS NULL OR end_date > instant)
+"""
+
+
+def register_history_at(spark: SparkSession, history: DataFrame) -> None:
+    """Let SQL text of this session call ``price_history_at(instant)``, each asset's version valid at that moment.
+
+    The history is registered as the view ``stored_price_history``.
+    """
+    history.createOrReplaceTempView("stored_price_history")
+    spark.sql(HISTORY_AT)
+
+
 def trend_sql(spark: SparkSession, history: DataFrame, name: str) -> DataFrame:
     """Run the trend statement for one name, bound as a parameter."""
     return spark.sql(TREND_STATEMENT, args={"name": name}, history=history)

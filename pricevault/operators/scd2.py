@@ -199,8 +199,12 @@ def end_versions(
     time_col: str = "effective_date",
     order: Sequence[Column] | None = None,
     keys: Sequence[str] = KEY_COLUMNS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Versions from the result of :func:`version_starts`: each ends where the next one starts."""
+    """Versions from the result of :func:`version_starts`: each ends where the next one starts.
+
+    ``keep`` names further columns of the starting quotes that their versions get.
+    """
     order = list(order) if order is not None else [F.col(time_col)]
     ended = with_next(starts, keys, order, [time_col], "__vbucket", partitioned=True)
     return ended.select(
@@ -208,6 +212,7 @@ def end_versions(
         F.col(time_col).alias("effective_date"),
         F.col("next_" + time_col).alias("end_date"),
         (~F.col("has_next")).alias("is_current"),
+        *keep,
     )
 
 

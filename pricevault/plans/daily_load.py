@@ -3,13 +3,14 @@ result and commit it. Every step is a DataFrame step; the run's counts come from
 
 Order of steps:
 
-1. archive the raw rows under their snapshot date (rerunning a date replaces that date);
-2. quarantine rows with an unusable price, and keep per asset its latest valid quote (the batch);
+1. replay guard: a committed batch time is a no-op, an older one is rejected (see ``plans/catch_up.py`` for those);
+2. keep per asset its latest valid quote (the batch);
 3. gates: too many repeated keys, a null key or a bad price fails the run before anything is written;
-4. replay guard: a committed batch time is a no-op, an older one is rejected (it needs a rebuild);
-5. merge the batch into the current rows only; closed history is neither read nor rewritten;
-6. version-key check of the new rows against the stored ones;
-7. commit the closed and current rows as a new batch folder of the history store.
+4. merge the batch into the current rows only; closed history is neither read nor rewritten;
+5. check the version keys of the new rows against the open ones;
+6. archive the raw rows under their snapshot date (rerunning a date replaces that date);
+7. quarantine rows with an unusable price;
+8. commit the closed and current rows as a new batch folder of the history store.
 """
 
 from __future__ import annotations
@@ -77,7 +78,8 @@ def run_daily_load(
         merged = scd2.merge_current(current, batch, batch_ts)
         ts = F.lit(batch_ts).cast("timestamp")
         opened = merged.filter(F.col("is_current") & (F.col("effective_date") == ts))
-        stored_at_ts = store.read_store(spark, store_root).filter(F.col("effective_date") == ts)
+        # closed versions ended with the newest batch at the latest, so only open ones can start at this batch time
+        stored_at_ts = current.filter(F.col("effective_date") == ts)
         if not opened.join(stored_at_ts, ["crypto_id", "effective_date"], "left_semi").isEmpty():
             raise quality.GateError("the new versions repeat a stored (crypto_id, effective_date)")
 
@@ -104,7 +106,7 @@ def run_daily_load(
         return LoadResult(batch_ts, "skip", counts | {"batch_rows": 0})
 
     write_obs = Observation("write")
-    closed_before = store.read_store_closed(spark, store_root).count()
+    closed_before = store.count_closed(spark, store_root)
     store.commit_batch(
         merged,
         store_root,

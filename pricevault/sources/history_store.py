@@ -22,7 +22,7 @@ from pricevault.sources.tables import _is_missing_path, empty_history
 
 _STORE_SCHEMA = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
 
-_COMMIT_SCHEMA = "batch long, attempt string"
+_COMMIT_SCHEMA = "batch long, attempt string, closed_rows long"
 
 
 class LateBatchError(ValueError):
@@ -37,21 +37,26 @@ def batch_key(batch_ts: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def _commits(spark: SparkSession, root: str) -> dict[int, str]:
-    """The attempt that was committed for each batch: one small row for each load."""
+def _commits(spark: SparkSession, root: str) -> dict[int, tuple[str, int]]:
+    """The attempt that was committed for each batch, and its closed rows: one small row for each load."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/commits").collect()
     except AnalysisException as err:
         if _is_missing_path(err):
             return {}
         raise
-    return {r["batch"]: r["attempt"] for r in sorted(rows, reverse=True)}
+    return {r["batch"]: (r["attempt"], r["closed_rows"]) for r in sorted(rows, reverse=True)}
+
+
+def count_closed(spark: SparkSession, root: str) -> int:
+    """Closed rows of the whole history, from the commit table alone."""
+    return sum(closed for _, closed in _commits(spark, root).values())
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame | None:
     """Rows of committed attempts only, so a load that stopped while writing leaves nothing to read."""
     base = root.rstrip("/")
-    paths = [f"{base}/batch={b}/attempt={a}" for b, a in _commits(spark, root).items()]
+    paths = [f"{base}/batch={b}/attempt={a}" for b, (a, _) in _commits(spark, root).items()]
     if not paths:
         return None
     return spark.read.schema(_STORE_SCHEMA).option("basePath", base).parquet(*paths)
@@ -112,8 +117,9 @@ def commit_batch(
     Readers see the batch once its row in the commit table is written, which is the last step. A load that
     stops earlier leaves an attempt that nobody reads, and the next one writes an attempt of its own.
 
-    ``observation`` with ``metrics`` is attached above the range exchange, where every written row
-    passes exactly once (the range partitioner's sampling pass runs below it).
+    Closed rows are counted as they are written and kept with the commit. ``observation`` with ``metrics`` counts more;
+    both are attached above the range exchange, where every written row passes exactly once (the range
+    partitioner's sampling pass runs below it).
     """
     base, key, attempt = root.rstrip("/"), batch_key(batch_ts), uuid.uuid4().hex
     spark = rows.sparkSession
@@ -121,6 +127,8 @@ def commit_batch(
         raise ValueError(f"batch {batch_ts} is committed already")
     path = f"{base}/batch={key}/attempt={attempt}"
     prepared = rows.select(*HISTORY_COLUMNS).repartitionByRange("is_current", "crypto_id", "effective_date")
+    closed = Observation("closed rows")
+    prepared = prepared.observe(closed, F.count_if(~F.col("is_current")).alias("n"))
     if observation is not None:
         prepared = prepared.observe(observation, *metrics)
     (
@@ -129,7 +137,7 @@ def commit_batch(
         .partitionBy("is_current")
         .parquet(path)
     )
-    spark.createDataFrame([(key, attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/commits")
+    spark.createDataFrame([(key, attempt, closed.get["n"])], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/commits")
     return path
 
 

@@ -78,18 +78,20 @@ def history_or_empty(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*HISTORY_COLUMNS)
 
 
-def write_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_history(history: DataFrame, path: str, mode: str = "errorifexists", extra: tuple[str, ...] = ()) -> None:
     """Write a history with current and closed rows stored apart (``is_current=true|false`` folders).
 
     Readers that keep only current rows prune the closed folder. Range partitioning on (flag, key,
     version start) clusters each key's rows into few files and row groups, so key lookups skip most of
-    the rest, while a key with very many versions is still split over several tasks.
+    the rest, while a key with very many versions is still split over several tasks. Bloom filters rule out row
+    groups that hold no row of an asset although its key lies in their range. ``extra`` names further columns to keep.
     """
     (
-        history.select(*HISTORY_COLUMNS)
+        history.select(*HISTORY_COLUMNS, *extra)
         .repartitionByRange("is_current", "crypto_id", "effective_date")
         .sortWithinPartitions("is_current", "crypto_id", "effective_date")
         .write.mode(mode)
+        .option("parquet.bloom.filter.enabled#crypto_id", "true")
         .partitionBy("is_current")
         .parquet(path)
     )

@@ -1,12 +1,15 @@
 """Price validity, gates, and dashboard reports on hand-built rows."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from pricevault.functions.text import minute_text, thousands
-from pricevault.operators import quality, quotes, reports
+from pricevault.operators import quality, quotes, reports, scd2
+from pricevault.operators.history import as_of
 from pricevault.schemas import HISTORY_SCHEMA, QUOTE_SCHEMA
+from tests.rowcompare import spark_rows
 
 UTC = dt.timezone.utc
 
@@ -83,3 +86,12 @@ def test_latest_prices_order_and_trend(spark):
     bound = reports.trend_sql(spark, h, "Same, \"q\" 'x'").collect()
     assert len(bound) == 2
     assert reports.trend_sql(spark, h, "x' OR '1'='1").count() == 0
+
+
+def test_history_at_an_instant_from_sql_text(spark, sf_small):
+    history = scd2.repair(spark.read.parquet(os.path.join(sf_small, "price_history.parquet")))
+    reports.register_history_at(spark, history)
+    instant = dt.datetime(2025, 4, 15, 12, tzinfo=dt.timezone.utc)
+    got = spark.sql("SELECT * FROM price_history_at(:instant) WHERE price_usd > :least", args={"instant": instant, "least": 1.0})
+    want = as_of(history, instant).filter("price_usd > 1.0")
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr) and want.count() > 0

@@ -60,6 +60,24 @@ def test_layout_round_trip_and_pruning(spark):
     assert "PartitionFilters" in plan and "is_current" in plan
 
 
+def test_one_asset_is_found_without_reading_the_table(spark):
+    """Assets k00000, k00002, ...: a key between them lies in the range of a row group that doesn't hold it."""
+    path, t0 = os.path.join(_scratch(), "h"), dt.datetime(2025, 3, 1, tzinfo=UTC)
+    names = F.format_string("k%05d", F.col("id") * 2)
+    many = spark.range(20_000).select(names.alias("crypto_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields[1:8]],
+                                      F.lit(t0).alias("effective_date"), F.lit(None).cast("timestamp").alias("end_date"), F.lit(True).alias("is_current"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, as a larger table has
+    write_history(many, path)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def rows_read(key):
+        df = read_current(spark, path).filter(F.col("crypto_id") == key)
+        df._jdf.queryExecution().toRdd().count()
+        return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().get("numOutputRows").get().value()
+
+    assert 0 < rows_read("k20000") < 10_000 and rows_read("k20001") == 0
+
+
 def _raw_batch(spark, day, prices):
     rows = []
     for i, (key, price) in enumerate(prices):
