@@ -10,7 +10,7 @@ document frequency in the whole corpus.
 
 from __future__ import annotations
 
-import zlib
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,15 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.llm import arrays
-from pricevault.llm.bpe import read_definition
+from pricevault.llm.bpe import load_encoder, read_definition
 from pricevault.llm.frames import id_or_last, id_or_null
 from pricevault.llm.vocabulary import Vocabulary
 from pricevault.sources.tables import read_table
 
 TERM_BITS = 18
 SHARD_BYTES = 8 << 20
+#: What a row counts for besides its text, so that many short or empty texts get several shards as well.
+ROW_BYTES = 64
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
+LONG_SPACE = 50_000
+LONG_RUN = re.compile(rf"\s{{{LONG_SPACE}}}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -41,6 +45,13 @@ def load_fast_encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={s: int(words.ids[i]) for s, i in words.specials.items()})
 
 
+def encode_text(text: str, definition: str) -> np.ndarray:
+    """Token ids of one text, special strings as their tokens."""
+    if len(text) > LONG_SPACE and LONG_RUN.search(text):  # the compiled pattern fails on such runs, and its own encoder has none
+        return np.frombuffer(load_encoder(definition).encode([text])[0], np.uint32)
+    return load_fast_encoder(definition).encode_to_numpy(text, allowed_special="all")
+
+
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, term) pairs in order, with their counts. Terms are words by hash."""
     found = arrays.words(column, lower=True)
@@ -117,6 +128,8 @@ def fill_windows(sizes: np.ndarray, index: ShardIndex, window: int) -> list[tupl
             sequence, offset = sequence + 1, 0
 
     for seed in range(len(sizes)):
+        if used[seed] == sizes[seed]:  # went into earlier windows: the next text that is left goes on with an open one
+            continue
         while used[seed] < sizes[seed]:
             take(seed)
         near = index.neighbours(seed)
@@ -137,7 +150,7 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 2048, end_id:
     """
     source = docs.select(id_or_last("doc_id").alias("doc_id"), "text")
     df, n_docs = document_frequencies(source)
-    total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = source.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     shards = max(1, round(total / SHARD_BYTES))
     context = source.sparkSession.sparkContext
     shared = context.broadcast((definition, df, _weights(df, n_docs)))
@@ -161,7 +174,6 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 2048, end_id:
 
     def pack(table: pa.Table) -> pa.Table:
         definition, _, weights = shared.value
-        encoder = load_fast_encoder(definition)
         table = table.sort_by("doc_id")
         ids, terms, at = [], [], 0
         for batch in table.to_batches():
@@ -169,7 +181,7 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 2048, end_id:
                 text, term, count = _terms(part["text"])
                 terms.append((text + at, term, count))
                 at += len(part)
-                ids += [np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end_id)).astype("<u4") for t in part["text"].to_pylist()]
+                ids += [np.append(encode_text(t or "", definition), np.uint32(end_id)).astype("<u4") for t in part["text"].to_pylist()]
         index = ShardIndex(*(np.concatenate(x) for x in zip(*terms)), len(ids), weights)
         sizes = np.array([len(i) for i in ids], np.int64)
         text, start, length, sequence, offset = np.array(fill_windows(sizes, index, window), np.int64).T

@@ -265,3 +265,22 @@ def test_pipeline_stages(spark, docs, empty, tmp_path):
             before, kept = kept, spark.read.parquet(str(tmp_path / f"{k}-{n}"))
             assert n == len(corpus_pipeline.STAGES) - 1 or kept.columns == before.columns
         assert (kept.count() > 0) == (k == 0)
+
+
+def test_packing_encodes_very_long_white_space_like_the_library():
+    text, library = "a" + " " * 1_000_000 + "b <|endoftext|>", Tokenizer.from_file(tokenizer_path())
+    assert packing.encode_text(text, bpe.read_definition()).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_that_are_used_up_search_for_nothing():
+    searches = []
+
+    class Everything:
+        """Stands in for an index in which every text is near every other."""
+
+        def neighbours(self, seed):
+            searches.append(seed)
+            yield np.arange(3000)
+
+    pieces = packing.fill_windows(np.full(3000, 20), Everything(), 2000)
+    assert sum(p[2] for p in pieces) == 60_000 and len(searches) <= 31
