@@ -256,6 +256,11 @@ def quote_drift_job(spark, tables_dir):
     return hist.quote_drift(_quotes(spark, tables_dir), history)
 
 
+def price_forecast_job(spark, tables_dir):
+    """Tomorrow's expected price of every asset, from the repaired history."""
+    return hist.price_forecast(reliable_checkpoint(_repaired(spark, tables_dir)))
+
+
 def top_movers_job(spark, tables_dir):
     return hist.top_movers(hist.changes_between(_repaired(spark, tables_dir), CHANGE_T1, CHANGE_T2))
 

@@ -62,6 +62,35 @@ def quote_drift(raw: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def price_forecast(history: DataFrame, half_life_days: float = 14.0, band: float = 1.2816) -> DataFrame:
+    """Each asset's expected price one day after the last version of the whole history, to extend its trend.
+
+    Log price changes are weighted by their age. Their mean is the drift, shrunk towards none while an asset has few
+    changes; their size gives ``low_price`` and ``high_price``, which hold the next price in four of five cases if
+    changes are independent (``band`` standard deviations to each side). An asset with one version is expected to stay
+    where it is, without a band. Prices that are zero or not finite are left out.
+    """
+    usable = history.filter(valid_price_filter("price_usd")).select("crypto_id", "price_usd", "effective_date")
+    last = usable.agg(F.max("effective_date")).first()[0]
+    day = time_bucket("effective_date", 86_400)
+    steps = with_previous(usable, ["crypto_id"], [F.col("effective_date")], ["price_usd", "effective_date"], day)
+    age = hours_between("effective_date", F.lit(last).cast("timestamp")) / 24
+    days = F.when(F.col("has_prev"), F.greatest(hours_between("prev_effective_date", "effective_date") / 24, F.lit(1 / 24)))
+    moved = F.log(F.col("price_usd") / F.col("prev_price_usd"))
+    steps = steps.withColumns({"w": F.pow(F.lit(0.5), age / half_life_days), "days": days, "moved": moved})
+    per_asset = steps.groupBy("crypto_id").agg(
+        F.max_by("price_usd", "effective_date").alias("last_price"),
+        F.count("days").alias("changes"),
+        (F.sum(F.col("w") * F.col("moved")) / F.sum(F.col("w") * F.col("days"))).alias("drift"),
+        F.sqrt(F.sum(F.col("w") * F.col("moved") ** 2 / F.col("days")) / F.sum(F.when(F.col("has_prev"), F.col("w")))).alias("spread"),
+    )
+    expected = F.log("last_price") + F.coalesce("drift", F.lit(0.0)) * F.col("changes") / (F.col("changes") + 30)
+    return per_asset.select(
+        "crypto_id", F.date_add(utc_date(F.lit(last).cast("timestamp")), 1).alias("forecast_date"), "last_price", F.exp(expected).alias("forecast_price"),
+        F.exp(expected - band * F.col("spread")).alias("low_price"), F.exp(expected + band * F.col("spread")).alias("high_price"), "changes",
+    )
+
+
 def top_movers(changes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` greatest and ``n`` least percent changes (ties by key), ranked within direction.
 
