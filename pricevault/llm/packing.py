@@ -16,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,22 @@ QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 LONG_SPACE = 50_000
 LONG_RUN = re.compile(rf"\s{{{LONG_SPACE}}}")
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+SPLIT_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""  # enough, and faster, where white space stands singly
+SPLIT = SPLIT_WORD + r"+(?!\S)|\s+"
 
 
 @cache
-def load_fast_encoder(definition: str) -> tiktoken.Encoding:
-    """A compiled encoder that gives the ids of a byte-level BPE definition."""
+def _token_ids(definition: str) -> tuple[dict[bytes, int], dict[str, int]]:
     words = Vocabulary(definition)
-    ranks = {words.token_bytes[i]: int(words.ids[i]) for i in words.number.values()}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={s: int(words.ids[i]) for s, i in words.specials.items()})
+    return {words.token_bytes[i]: int(words.ids[i]) for i in words.number.values()}, {s: int(words.ids[i]) for s, i in words.specials.items()}
+
+
+@cache
+def load_fast_encoder(definition: str, split: str = SPLIT) -> tiktoken.Encoding:
+    """A compiled encoder that gives the ids of a byte-level BPE definition."""
+    ranks, specials = _token_ids(definition)
+    return tiktoken.Encoding("packing", pat_str=split, mergeable_ranks=ranks, special_tokens=specials)
 
 
 def encode_text(text: str, definition: str) -> np.ndarray:
@@ -52,6 +60,50 @@ def encode_text(text: str, definition: str) -> np.ndarray:
     return load_fast_encoder(definition).encode_to_numpy(text, allowed_special="all")
 
 
+def encode_texts(column: pa.Array, definition: str) -> list[np.ndarray]:
+    """Token ids of every text (null: none), as :func:`encode_text` gives them.
+
+    Texts are cut where no token reaches across: into words, each with the space before it, and other white space. Each
+    distinct part is encoded once. Texts with special strings, or with white space beyond ASCII, are encoded as a whole.
+    """
+    encoder = load_fast_encoder(definition)
+    unusual = "|".join([WIDE_SPACE, *map(re.escape, encoder.special_tokens_set)])
+    odd = pc.fill_null(pc.or_(pc.match_substring_regex(column, unusual), pc.greater(pc.binary_length(column), LONG_SPACE)), False)
+    plain = column.filter(pc.invert(odd))
+
+    raw, offsets = arrays.utf8(plain)
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[offsets] = True
+    found = arrays.words(plain)
+    inner = found.starts[~cut[found.starts]]  # words with white space before them
+    cut[found.ends] = cut[inner - 1] = True
+    cut[inner[raw[inner - 1] != ord(" ")]] = True
+    cuts = np.flatnonzero(cut[:-1])
+    bounds = np.append(cuts, len(raw)).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(bounds), pa.py_buffer(raw)).dictionary_encode()
+
+    # words on lines of their own are encoded in one go, and the few kinds of white space singly
+    blank = pc.match_substring_regex(parts.dictionary, r"[\x09-\x0D ]$")
+    lines = pa.concat_arrays([parts.dictionary.filter(pc.invert(blank)), pa.array([""])])
+    text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")[0].as_py()
+    encoded = load_fast_encoder(definition, SPLIT_WORD).encode_to_numpy(text, disallowed_special=())
+    ends = np.flatnonzero(encoded == encoder.encode_ordinary("\n")[0])
+    spaces = [encoder.encode_to_numpy(part, disallowed_special=()) for part in parts.dictionary.filter(blank).to_pylist()]
+    blank = blank.to_numpy(zero_copy_only=False)
+    firsts, lengths = np.empty((2, len(blank)), np.int64)
+    firsts[~blank] = np.concatenate([[0], ends + 1])[:-1]
+    lengths[~blank] = ends - firsts[~blank]
+    lengths[blank] = [len(part) for part in spaces]
+    firsts[blank] = len(encoded) + np.cumsum(lengths[blank]) - lengths[blank]
+    encoded = np.concatenate([encoded, *spaces])
+    which = parts.indices.to_numpy()
+    sizes = lengths[which]
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    ids = encoded[np.repeat(firsts[which] - at[:-1], sizes) + np.arange(at[-1])]
+    texts = iter(np.split(ids, at[np.searchsorted(cuts, offsets[1:-1])]))
+    return [encode_text(column[i].as_py(), definition) if whole else next(texts) for i, whole in enumerate(odd.to_pylist())]
+
+
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, term) pairs in order, with their counts. Terms are words by hash."""
     found = arrays.words(column, lower=True)
@@ -87,27 +139,30 @@ def _weights(df: np.ndarray, n_docs: int) -> np.ndarray:
 
 
 class ShardIndex:
-    """BM25 over one shard: postings by term, and the heaviest terms of each text as its query."""
+    """BM25 over one shard: postings by term, and the terms of each text as its query."""
 
     def __init__(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, n: int, weights: np.ndarray):
         length = np.bincount(text, count, minlength=n)
         scale = K1 * (1 - B + B * length / max(length.mean(), 1)) if n else length
         score = weights[term] * count * (K1 + 1) / (count + scale[text])
-        by_term = np.argsort(term, kind="stable")
+        by_term = np.sort((term << 32) | np.arange(len(term))) & 0xFFFFFFFF
         self.text, self.score = text[by_term], score[by_term]
         self.terms, self.starts = np.unique(term[by_term], return_index=True)
         self.ends = np.append(self.starts[1:], len(term))
-        shared = np.searchsorted(self.terms, term)
-        useful = np.flatnonzero(self.ends[shared] - self.starts[shared] > 1)  # a term of one text finds nothing
-        order = useful[np.lexsort((-score[useful], text[useful]))]
-        self.query_terms, self.query_starts = shared[order], np.searchsorted(text[order], np.arange(n + 1))
+        sizes = self.ends - self.starts
+        shared = np.empty(len(term), np.int64)
+        shared[by_term] = np.repeat(np.arange(len(sizes)), sizes)
+        useful = np.flatnonzero(sizes[shared] > 1)  # a term of one text finds nothing
+        self.query_terms, self.query_scores = shared[useful], score[useful]
+        self.query_starts = np.searchsorted(text[useful], np.arange(n + 1))
         self.n = n
 
     def neighbours(self, seed: int) -> Iterator[np.ndarray]:
         """All texts that share a term with the seed: by its heaviest terms, then by the next ones; best first in each."""
-        a, b = self.query_starts[seed], self.query_starts[seed + 1]
-        for at in range(a, b, QUERY_TERMS):
-            spans = [(self.starts[t], self.ends[t]) for t in self.query_terms[at : min(b, at + QUERY_TERMS)]]
+        own = slice(self.query_starts[seed], self.query_starts[seed + 1])
+        terms = self.query_terms[own][np.argsort(-self.query_scores[own], kind="stable")]
+        for at in range(0, len(terms), QUERY_TERMS):
+            spans = [(self.starts[t], self.ends[t]) for t in terms[at : at + QUERY_TERMS]]
             scores = np.bincount(np.concatenate([self.text[x:y] for x, y in spans]), np.concatenate([self.score[x:y] for x, y in spans]), minlength=self.n)
             found = np.flatnonzero(scores)
             yield found[np.argsort(-scores[found], kind="stable")]
@@ -181,7 +236,8 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 2048, end_id:
                 text, term, count = _terms(part["text"])
                 terms.append((text + at, term, count))
                 at += len(part)
-                ids += [np.append(encode_text(t or "", definition), np.uint32(end_id)).astype("<u4") for t in part["text"].to_pylist()]
+            for part in arrays.slices(batch, "text", SHARD_BYTES):
+                ids += [np.append(found, np.uint32(end_id)).astype("<u4") for found in encode_texts(part["text"], definition)]
         index = ShardIndex(*(np.concatenate(x) for x in zip(*terms)), len(ids), weights)
         sizes = np.array([len(i) for i in ids], np.int64)
         text, start, length, sequence, offset = np.array(fill_windows(sizes, index, window), np.int64).T

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -267,6 +268,18 @@ def test_pipeline_stages(spark, docs, empty, tmp_path):
         assert (kept.count() > 0) == (k == 0)
 
 
+def test_packing_encodes_repeated_words_once_and_like_whole_texts():
+    definition = bpe.read_definition()
+    # made-up texts: white space of all kinds between, before and after words
+    gaps = ["", " ", "  ", "\n", "\n\n ", " \n", "\t", " \t ", "\x0b", "\x1c", "\r\n", "\u3000", " \u3000", "\xa0 ", "  <|endoftext|> "]
+    texts = [None, "", *(f"{a}It's{b}x1, é\u0301!{c}'re" + a for a in gaps for b in gaps for c in gaps), ""]
+    got = packing.encode_texts(pa.array(texts, pa.string()), definition)
+    assert [g.tolist() for g in got] == [packing.encode_text(t or "", definition).tolist() for t in texts]
+    assert not packing.encode_texts(pa.array([None], pa.string()), definition)[0].size
+    later = packing.encode_texts(pa.array(["first text", "a b", "c"]).slice(1), definition)
+    assert [g.tolist() for g in later] == [packing.encode_text(t, definition).tolist() for t in ("a b", "c")]
+
+
 def test_packing_encodes_very_long_white_space_like_the_library():
     text, library = "a" + " " * 1_000_000 + "b <|endoftext|>", Tokenizer.from_file(tokenizer_path())
     assert packing.encode_text(text, bpe.read_definition()).tolist() == library.encode(text, add_special_tokens=False).ids
