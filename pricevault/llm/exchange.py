@@ -30,3 +30,12 @@ def unpack(table: pa.Table, kind: np.dtype | type = np.uint64) -> tuple[np.ndarr
     owners, _ = joined(table["owners"], np.int64)
     counts, _ = joined(table["counts"], np.int32)
     return np.repeat(owners, counts), joined(table["keys"], kind)[0]
+
+
+def unpack_once(table: pa.Table, kind: np.dtype | type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`unpack`, but of an owner that several slices sent, only the keys of one slice."""
+    owners, _ = joined(table["owners"], np.int64)
+    counts, _ = joined(table["counts"], np.int32)
+    once = np.zeros(len(owners), bool)
+    once[np.unique(owners, return_index=True)[1]] = True
+    return np.repeat(owners[once], counts[once]), joined(table["keys"], kind)[0][np.repeat(once, counts)]

@@ -8,8 +8,9 @@ part of the corpus has last, by a count sketch of fixed size, so common passages
 
 Equal sets are one node from the start. Where many different sets share an element, each is held against
 their hub first, the set with the most such elements: in a family of copies that is one near the original, which
-links to almost all. What is then still in different components is compared pair by pair, if the places of the
-shared element leave room for enough others behind it. So no link that matters is lost, and no family lists all its pairs.
+links to almost all. The sets that such an element still leaves in different components are matched once more, now
+with the elements first that the fewest of them have. Variants of one text that aren't similar enough begin with what
+is their own, so they no longer meet. So no link that matters is lost, and no family lists all its pairs.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 
 from pricevault.llm import arrays
 from pricevault.llm.components import connected_components
-from pricevault.llm.exchange import PACKED, pack, unpack
+from pricevault.llm.exchange import PACKED, pack, unpack, unpack_once
 from pricevault.llm.frames import id_or_last, id_or_null, in_few_tasks, shard_count
 from pricevault.sources.tables import read_table, reliable_checkpoint
 
 SKETCH_BITS = 24
 FILTER_BITS = 26
 CROWD = 6
-ELEMENT = np.dtype([("key", np.uint64), ("place", np.uint8)])  # place: thousandths of the set that come before, at most 255
+SHARED = np.dtype([("key", np.uint64), ("times", np.uint32)])  # times: how many sets have the element
 SALTS = [np.uint64(s) for s in (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)]
 
 
@@ -94,6 +95,17 @@ def _prefix_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return n + (-percent * n // 100) + 1
 
 
+def _shard_of(key: np.ndarray, shards: int) -> np.ndarray:
+    return (key & np.uint64(0x7FFFFFFF)).astype(np.int64) % shards
+
+
+def _speak_once(node: np.ndarray) -> np.ndarray:
+    """Marks one text of each node, so that equal sets are sent once."""
+    once = np.zeros(len(node), bool)
+    once[np.unique(node, return_index=True)[1]] = True
+    return once
+
+
 def _describe(docs: DataFrame, size: int) -> DataFrame:
     """A row for each document (``doc_id``, ``text_key``, ``n``, ``node``, ``bitmap``), and rows that count common shingles (``bin``, ``n``)."""
 
@@ -124,14 +136,13 @@ def _common(described: DataFrame) -> np.ndarray:
     return table
 
 
-def _pairs_in_shard(node: np.ndarray, element: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (a, b) of nodes that share a key in small groups, and (node, element) of the crowded ones."""
-    order = np.lexsort((node, element["key"]))
-    node, element = node[order], element[order]
-    key = element["key"].copy()
+def _pairs_in_shard(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (a, b) of nodes that share a key in small groups, and (node, key) of the crowded ones."""
+    order = np.lexsort((node, key))
+    node, key = node[order], key[order]
     fresh = np.ones(len(key), bool)
     fresh[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-    node, element, key = node[fresh], element[fresh], key[fresh]
+    node, key = node[fresh], key[fresh]
     starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
     sizes = np.diff(np.append(starts, len(key)))
     crowded = np.repeat(sizes > CROWD, sizes)
@@ -140,11 +151,11 @@ def _pairs_in_shard(node: np.ndarray, element: np.ndarray) -> tuple[np.ndarray,
         same = np.flatnonzero((key[k:] == key[:-k]) & ~crowded[k:])
         pairs.append(np.stack([node[same], node[same + k]]))
     both = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    return both[0], both[1], node[crowded], element[crowded]
+    return both[0], both[1], node[crowded], key[crowded]
 
 
 def _candidates(docs: DataFrame, common: np.ndarray, size: int, percent: int, shards: int) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) that share a first element, and (``a``, ``key``, ``place``) rows of crowded elements."""
+    """Pairs of nodes (``a``, ``b``) that share a first element, and (``a``, ``key``) rows of crowded elements."""
     table = docs.sparkSession.sparkContext.broadcast(common)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,24 +167,18 @@ def _candidates(docs: DataFrame, common: np.ndarray, size: int, percent: int, sh
                 order = np.lexsort((rank, text))
                 text, key = text[order], key[order]
                 place = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-                once = np.zeros(len(part), bool)
-                once[np.unique(node, return_index=True)[1]] = True  # equal sets speak once
-                first = (place < _prefix_size(n, percent)[text]) & once[text]
-                element = np.empty(int(first.sum()), ELEMENT)
-                element["key"] = key[first]
-                element["place"] = np.minimum(1000 * place[first] // n[text[first]], 255)
-                yield pa.RecordBatch.from_arrays(pack((key[first] & np.uint64(0x7FFFFFFF)).astype(np.int64) % shards, node[text[first]], element), ["shard", "owners", "counts", "keys"])
+                first = (place < _prefix_size(n, percent)[text]) & _speak_once(node)[text]
+                yield pa.RecordBatch.from_arrays(pack(_shard_of(key[first], shards), node[text[first]], key[first]), ["shard", "owners", "counts", "keys"])
 
     def meet(table: pa.Table) -> pa.Table:
-        a, b, node, element = _pairs_in_shard(*unpack(table, ELEMENT))
-        names = ["a", "b", "key", "place"]
-        none = lambda like, kind: pa.nulls(len(like), kind)
+        a, b, node, key = _pairs_in_shard(*unpack(table))
+        names = ["a", "b", "key"]
         return pa.concat_tables([
-            pa.table([pa.array(a), pa.array(b), none(a, pa.int64()), none(a, pa.int32())], names),
-            pa.table([pa.array(node), none(node, pa.int64()), pa.array(element["key"].astype(np.int64)), pa.array(element["place"].astype(np.int32))], names),
+            pa.table([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names),
+            pa.table([pa.array(node), pa.nulls(len(node), pa.int64()), pa.array(key.astype(np.int64))], names),
         ])
 
-    found = docs.select("text").mapInArrow(ask, PACKED).groupBy("shard").applyInArrow(meet, "a long, b long, key long, place int")
+    found = docs.select("text").mapInArrow(ask, PACKED).groupBy("shard").applyInArrow(meet, "a long, b long, key long")
     return in_few_tasks(reliable_checkpoint(found))
 
 
@@ -216,11 +221,15 @@ def _likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return hashed.join(F.broadcast(marks), "_bucket").filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
 
 
+def _texts_of(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Texts among which every node of ``nodes`` has one at least; some are of other nodes."""
+    speakers = described.filter("bin is null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
+    return _likely_rows(docs, speakers).select("text")
+
+
 def _node_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The shingle hashes of every node in ``pairs``, read from one of its documents."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    speakers = described.filter("bin is null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
-    texts = _likely_rows(docs, speakers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,10 +238,74 @@ def _node_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: in
                 n, node = _digests(text, key, len(part))
                 yield pa.RecordBatch.from_arrays([pa.array(node), arrays.as_blobs(key, np.concatenate([[0], np.cumsum(n)]))], ["node", "shingles"])
 
-    sets = texts.select("text").mapInArrow(run, "node long, shingles binary")
+    sets = _texts_of(docs, described, nodes).mapInArrow(run, "node long, shingles binary")
     return reliable_checkpoint(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
+def _rare_firsts(texts: DataFrame, nodes: DataFrame, size: int, percent: int, shards: int) -> DataFrame:
+    """The first elements of ``nodes`` (``node``, ``n``, ``component``) when those that the fewest texts have come first.
+
+    Returns the columns of ``nodes`` with ``key`` and ``place``, the number of elements before it. Elements that only one
+    node has take their places, but are left out. They are counted exactly, in shards, by 32 bits of their hash and the
+    shard; elements that agree in these have the same key, which can only add candidates.
+    """
+    names = ["shard", "owners", "counts", "keys"]
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.slices(batch, "text"):
+                text, key = shingle_sets(part["text"], size)
+                _, node = _digests(text, key, len(part))
+                once = _speak_once(node)[text]
+                yield pa.RecordBatch.from_arrays(pack(_shard_of(key[once], shards), node[text[once]], (key[once] >> np.uint64(32)).astype(np.uint32)), names)
+
+    def count(table: pa.Table) -> pa.Table:
+        node, key = unpack_once(table, np.uint32)
+        order = np.argsort(key, kind="stable")
+        node, key = node[order], key[order]
+        starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
+        times = np.diff(np.append(starts, len(key)))
+        times = np.repeat(times, times)
+        shared = np.empty(int((times > 1).sum()), SHARED)
+        shared["key"] = key[times > 1].astype(np.uint64) | np.uint64(table["shard"][0].as_py() << 32)
+        shared["times"] = times[times > 1]
+        node = node[times > 1]
+        return pa.table(pack(node % shards, node, shared), names)
+
+    def place(asked: pa.Table, told: pa.Table) -> pa.Table:
+        asked = asked.sort_by("node")
+        ids, n = asked["node"].to_numpy(), asked["n"].to_numpy()
+        node, shared = unpack(told, SHARED)
+        known = np.isin(node, ids)
+        owner, shared = np.searchsorted(ids, node[known]), shared[known]
+        order = np.lexsort((shared["key"], shared["times"], owner))
+        owner, key = owner[order], shared["key"][order]
+        counts = np.bincount(owner, minlength=len(ids))
+        places = np.arange(len(owner)) + (n - np.cumsum(counts))[owner]  # the node's own elements come before
+        first = places < _prefix_size(n, percent)[owner]
+        return asked.select(["node", "n", "component"]).take(pa.array(owner[first])).append_column("key", pa.array(key[first].astype(np.int64))).append_column("place", pa.array(places[first]))
+
+    told = texts.mapInArrow(tell, PACKED).groupBy("shard").applyInArrow(count, PACKED)
+    asked = nodes.withColumn("shard", (F.col("node") % shards).cast("int"))
+    return asked.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(place, "node long, n long, component long, key long, place long")
+
+
+def _still_apart(rows: DataFrame) -> DataFrame:
+    """Those rows whose ``key`` occurs in more than one ``component``."""
+    keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
+    return rows.join(keys, "key", "left_semi")
+
+
+def _pairs_apart(firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of nodes in different components that share a first element, with room for enough others behind it."""
+    firsts = in_few_tasks(reliable_checkpoint(_still_apart(firsts)))
+    one, two = (firsts.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("node", "component", "n", "place"))) for n in "ab")
+    # similar sets have all they share at or behind their first common element: as much must be left there in both
+    room = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place")) * (100 + percent)
+    apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & (room >= percent * (F.col("a_n") + F.col("b_n")))
+    return one.join(two, "key").filter(apart).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     """Those pairs that share a first element under every order and are similar enough."""
     table = pairs.sparkSession.sparkContext.broadcast(common)
@@ -267,28 +340,25 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     docs = docs.select(id_or_last("doc_id").alias("doc_id"), "text")
     described = _describe(docs, size)
     common = _common(described)
-    found = _candidates(docs, common, size, percent, shard_count(docs))
+    shards = shard_count(docs)
+    found = _candidates(docs, common, size, percent, shards)
     nodes = in_few_tasks(described.filter("bin is null"), 10_000).dropDuplicates(["node"]).select("node", "n", "bitmap")
     nodes = in_few_tasks(reliable_checkpoint(nodes), 10_000)
-    crowds = found.filter("key is not null").select(F.col("a").alias("node"), "key", "place")
+    crowds = found.filter("key is not null").select(F.col("a").alias("node"), "key")
     pairs = _plausible(found.filter("key is null").select("a", "b").union(_hub_pairs(crowds)).distinct(), nodes, percent)
     links = reliable_checkpoint(_verified(pairs, _node_sets(docs, described, pairs, size), common, percent))
     components = in_few_tasks(reliable_checkpoint(connected_components(links)))
 
-    # crowded elements whose nodes are still in different components: compare those pairs as well
+    # nodes that a crowded element still leaves in different components: match them by their rare elements
     placed = crowds.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    placed = in_few_tasks(reliable_checkpoint(placed.join(open_keys, "key", "left_semi").join(nodes.select("node", "n"), "node")))
-    # similar sets have all they share at or behind their first common element: as much must be left there in both
-    one, two = (placed.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("node", "component", "n", "place"))) for n in "ab")
-    needed = 1000 * percent * (F.col("a_n") + F.col("b_n"))
-    room = F.least(*((1000 - F.col(f"{n}_place")) * F.col(f"{n}_n") for n in "ab")) * (100 + percent)
-    apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & (room >= needed)
-    rest = _plausible(one.join(two, "key").filter(apart).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), nodes, percent).join(pairs, ["a", "b"], "left_anti")
-    if not rest.isEmpty():
-        more = _verified(rest, _node_sets(docs, described, rest, size), common, percent)
-        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = reliable_checkpoint(connected_components(joined.union(more)))
+    apart = reliable_checkpoint(_still_apart(placed).select("node", "component").distinct().join(nodes.select("node", "n"), "node"))
+    if not apart.isEmpty():
+        firsts = reliable_checkpoint(_rare_firsts(_texts_of(docs, described, apart), apart, size, percent, shards))
+        rest = _plausible(_pairs_apart(firsts, percent), nodes, percent).join(pairs, ["a", "b"], "left_anti")
+        if not rest.isEmpty():
+            more = _verified(rest, _node_sets(docs, described, rest, size), common, percent)
+            joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = reliable_checkpoint(connected_components(joined.union(more)))
 
     members = described.filter("bin is null").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = reliable_checkpoint(members)

@@ -204,6 +204,34 @@ def test_families_of_copies_stay_whole(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: 0 for i, _ in family} | {i: i for i, _ in others}
 
 
+def test_variants_of_one_text_do_not_meet_pair_by_pair(spark, monkeypatch):
+    """Many variants that share over half of their shingles, none similar enough; and copies of some, which are."""
+    rng = np.random.default_rng(5)
+    base = [f"b{i}" for i in range(300)]
+    texts = []
+    for i in range(150):
+        cut = int(rng.integers(0, 200))
+        texts.append([*base[:cut], *(f"v{i}-{j}" for j in range(80)), *base[cut + 80 :]])
+    for i in range(0, 150, 10):  # six words changed, then six more: linked by steps only
+        for k in range(1, 4):
+            texts.append([w if j % 50 >= k else f"c{i}-{j}" for j, w in enumerate(texts[i])])
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if label[a] != label[b] and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if v == old else v for v in label]
+    compared, plausible = [], near_duplicates._plausible
+    monkeypatch.setattr(near_duplicates, "_plausible", lambda pairs, *rest: compared.append(pairs.count()) or plausible(pairs, *rest))
+    # few of them in each partition, so that none sees how common their shingles are
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(32)
+    got = near_duplicates.find_near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_one_document_stays_of_similar_texts_that_share_an_id(spark):
     near = [BODY, BODY + " end", BODY + " close", BODY + " close"]
     rows = [(None, t) for t in near] + [(7, "other " + LONG[:900]), (7, LONG[:900])]
