@@ -4,6 +4,7 @@ daily load, and JDBC appends and range reads on an in-memory embedded database."
 import datetime as dt
 import os
 import tempfile
+import time
 import uuid
 
 import pytest
@@ -188,3 +189,29 @@ def test_jdbc_repair_changes_only_what_differs(spark):
     assert repair_history_jdbc(spark, url, "HIST", DERBY).count() == 0
     with pytest.raises(Exception):  # the version keys are unique from now on
         append_jdbc(spark.createDataFrame([right], HISTORY_SCHEMA), url, "HIST", {"driver": DERBY["driver"]})
+
+
+def test_jdbc_repair_time_follows_the_rows(spark):
+    """Made-up versions, each stored twice: comparing every row with every change takes minutes, lookups by key seconds."""
+    url, t0 = _url(), dt.datetime(2025, 3, 1, tzinfo=UTC)
+    once = spark.range(10_000).select(*[F.format_string("k%05d", "id").alias(c) for c in ("crypto_id", "symbol", "name")],
+                                      *[F.lit(1.0).alias(f.name) for f in HISTORY_SCHEMA.fields[3:8]],
+                                      F.lit(t0).alias("effective_date"), F.lit(None).cast("timestamp").alias("end_date"), F.lit(True).alias("is_current"))
+    texts = {"createTableColumnTypes": "crypto_id VARCHAR(300), symbol VARCHAR(300), name VARCHAR(300)"}
+    append_jdbc(once.unionAll(once), url, "HIST", {"driver": DERBY["driver"], **texts})
+    start = time.monotonic()
+    changes = repair_history_jdbc(spark, url, "HIST", DERBY)
+    assert time.monotonic() - start < 45
+    assert changes.filter("stored_copies = 2 AND wanted_copies = 1").count() == changes.count() == 10_000
+    assert _rows(read_history_jdbc(spark, url, "HIST", 3, DERBY)) == _rows(once)
+
+
+def test_jdbc_repair_matches_null_starts(spark):
+    """Made-up versions with and without a start, each stored twice."""
+    url, t0 = _url(), dt.datetime(2025, 3, 1, tzinfo=UTC)
+    rows = [(key, "S", "N", 1.0, None, 1.0, 1.0, 1.0, start, None, True) for key in ("a", "b") for start in (t0, None)] * 2
+    h = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    texts = {"createTableColumnTypes": "crypto_id VARCHAR(300), symbol VARCHAR(300), name VARCHAR(300)"}
+    append_jdbc(h, url, "HIST", {"driver": DERBY["driver"], **texts})
+    assert repair_history_jdbc(spark, url, "HIST", DERBY).count() > 0
+    assert _rows(read_history_jdbc(spark, url, "HIST", 3, DERBY)) == _rows(scd2.repair(h))
